@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.schemas import DELIVERIES, DELIVERY_TEXT_LIMITS, MATCH_INFO, MATCH_TEXT_LIMITS
@@ -55,12 +55,12 @@ def load_matches(raw: DataFrame) -> MatchLoad:
     raw = raw.select(*MATCH_COLUMNS)
     tagged = raw.withColumn("rule", _first_broken_rule(match_rules()))
     valid = tagged.filter(F.col("rule").isNull()).drop("rule")
-    # Exact repeats collapse map-side before the shuffle on all columns.
+    # Exact repeats collapse map-side before the shuffle on all columns.  A match has
+    # only a few distinct header rows, so counting them in a window is bounded.
     distinct_rows = valid.groupBy(*MATCH_COLUMNS).count().drop("count")
-    variants = distinct_rows.groupBy("match_id").agg(F.count(F.lit(1)).alias("variants"))
-    single = variants.filter(F.col("variants") == 1).select("match_id")
-    conflicting = variants.filter(F.col("variants") > 1).select("match_id")
-    kept = distinct_rows.join(single, "match_id", "left_semi").select(*MATCH_COLUMNS)
+    counted = distinct_rows.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("match_id")))
+    kept = counted.filter(F.col("variants") == 1).select(*MATCH_COLUMNS)
+    conflicting = counted.filter(F.col("variants") > 1).select("match_id").distinct()
     conflict_rows = (valid.join(conflicting, "match_id", "left_semi")
                      .withColumn("rule", F.lit("conflicting_rows")))
     quarantine = tagged.filter(F.col("rule").isNotNull()).unionByName(conflict_rows.select(*MATCH_COLUMNS, "rule"))
