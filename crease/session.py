@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", app_name: str = "crease",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Split inputs finer than the default 4 MB open cost, so a few large row groups
+        # still spread over all cores; large inputs keep their usual split size.
+        .config("spark.sql.files.openCostInBytes", str(1 << 20))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     for key, value in (extra_conf or {}).items():
