@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions.columns import probability_decimal
+from crease.session import checkpointed
 
 UPLOAD_COLUMNS = ["upload_id", "uploaded_at", "file_name", "match_id", "model_name",
                   "predicted_label", "predicted_probability", "predicted_winner"]
@@ -123,7 +124,7 @@ def resolve_file_loads(uploads: DataFrame, stored_keys: DataFrame | None = None,
                              F.lit(None).cast("long").alias("upload_id"), *KEY))
         members = preloaded.unionByName(members)
     if checkpoint:
-        members = members.checkpoint()
+        members = checkpointed(members)
     status = members.select(F.col("upload_id").alias("sid")).distinct().select(
         "sid", F.when(F.col("sid").isNull(), F.lit("accepted")).otherwise(F.lit("open")).alias("status"))
     while True:
@@ -139,7 +140,7 @@ def resolve_file_loads(uploads: DataFrame, stored_keys: DataFrame | None = None,
                                .when(F.col("leading") == F.col("keys"), F.lit("accepted")).alias("new_status"))
         status = (status.join(decided, F.col("sid").eqNullSafe(F.col("vid")), "left")
                   .select("sid", F.coalesce("new_status", "status").alias("status")))
-        status = status.checkpoint() if checkpoint else status.cache()
+        status = checkpointed(status) if checkpoint else status.cache()
         if status.filter(F.col("status") == "open").limit(1).count() == 0:
             break
     status = status.filter(F.col("sid").isNotNull()).withColumnRenamed("sid", "upload_id")

@@ -12,7 +12,7 @@ from crease.operators import evaluate as ev
 from crease.operators import predictions as pred
 from crease.plans import tables
 from crease.schemas import DEFAULT_CUTOFF
-from crease.session import Workspace
+from crease.session import Workspace, checkpointed
 from crease.sources.tables import read_raw
 
 
@@ -32,7 +32,7 @@ def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = ws.read("predictions_merged") if ws.exists("predictions_merged") else None
     result = pred.merge_predictions(_uploads(spark, data_dir), stored)
     ws.replace(result.quarantine, "predictions_merge_quarantine")
-    merged = result.merged.checkpoint()
+    merged = checkpointed(result.merged)
     return ws.replace(merged, "predictions_merged").select(*pred.STORED_COLUMNS)
 
 
@@ -101,7 +101,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _metrics_and_auc(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scored = scored_test_predictions(spark, data_dir).checkpoint()
+    scored = checkpointed(scored_test_predictions(spark, data_dir))
     return ev.binary_metrics(scored), ev.roc_auc(scored)
 
 
@@ -124,7 +124,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.prediction_export(scored_test_predictions(spark, data_dir).checkpoint())
+    return dash.prediction_export(checkpointed(scored_test_predictions(spark, data_dir)))
 
 
 def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from crease.operators import models as md
 from crease.operators.scoring import default_contract
 from crease.plans import preparation, tables
 from crease.plans.scoring import SERVED_MODEL_NAME, SavedModel
-from crease.session import Workspace
+from crease.session import Workspace, checkpointed
 
 
 def _split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -124,5 +124,5 @@ def train_and_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for key, model in fitted.items():
         part = md.predict(model, test, md.MODEL_NAMES[key])
         scored = part if scored is None else scored.unionByName(part)
-    scored = scored.checkpoint()
+    scored = checkpointed(scored)
     return ev.metric_scores(ev.binary_metrics(scored), ev.roc_auc(scored))

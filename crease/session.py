@@ -62,6 +62,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, resolving it first (see :func:`shared_dir`)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder of Parquet tables, CSV exports and saved models written by the jobs."""

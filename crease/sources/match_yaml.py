@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.schemas import DELIVERIES, MATCH_INFO
+from crease.session import checkpointed
 
 MATCH_FILE = r"(^|/)([0-9]+)\.yaml$"
 
@@ -141,7 +142,7 @@ def ingest_match_yaml(files: DataFrame, checkpoint: bool = True) -> YamlIngest:
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parsed = match_files.repartition(parts, "path").mapInArrow(_parse_batches, PARSED)
     if checkpoint:
-        parsed = parsed.checkpoint()
+        parsed = checkpointed(parsed)
     quarantine = parsed.filter(F.col("kind") == "bad").select("path", "modified_at", "reason")
     headers = parsed.filter(F.col("kind") == "header")
     latest = headers.groupBy("match_id").agg(F.max(F.struct("modified_at", "path")).alias("pick"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from crease.operators import scoring as sc
 from crease.plans.scoring import SavedModel
 from crease.schemas import SCORE_REQUESTS
+from crease.session import checkpointed
 
 SINKS = ["responses", "rejects", "outcomes"]
 
@@ -49,8 +50,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_roo
     seen = _earlier(spark, sink_root, "outcomes", batch_id)
     if seen is not None:
         firsts = firsts.join(seen.select("request_id"), "request_id", "left_anti")
-    validated = sc.validate_requests(firsts, contract).checkpoint()
-    coerced = sc.coerce_features(sc.parse_requests(validated, contract), validated, contract).checkpoint()
+    validated = checkpointed(sc.validate_requests(firsts, contract))
+    coerced = checkpointed(sc.coerce_features(sc.parse_requests(validated, contract), validated, contract))
     scored_counts = coerced.filter(F.col("row_ok")).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("rows_scored"))
     if saved is not None:
