@@ -29,7 +29,10 @@ def impute_training_median(split_rows: DataFrame, columns: list[str] = IMPUTED)
     """Fill NULLs of ``columns`` with their exact median over training rows.
 
     The median is the middle value, or the mean of the two middle values.  A
-    column with no training value stays NULL.
+    column with no training value stays NULL.  Spark's exact percentile keeps a
+    count per distinct value; the run features are small integers and the
+    percentages have two decimals, so that map is bounded by the value domain
+    (use the approximate medians for unbounded columns).
     """
     medians = _train(split_rows).agg(*[F.median(F.col(c).cast("double")).alias(f"{c}__median") for c in columns])
     joined = split_rows.crossJoin(F.broadcast(medians))
