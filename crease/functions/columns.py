@@ -42,9 +42,12 @@ def probability_decimal(probability: Column) -> Column:
 
 
 def numeric_text_to_double(text: Column) -> Column:
-    """The value of a decimal number written as text, else NULL ('abc', 'true', 'NaN')."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+    """The value of a decimal number written as text, surrounding white space ignored, else NULL.
+
+    'abc', 'true' and 'NaN' give NULL; '4.5' and ' 7 ' convert.
+    """
+    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))
 
 
 def probability_bin(probability: Column, bins: int = 10) -> Column:
