@@ -89,13 +89,11 @@ def head_to_head_pct(winners: DataFrame) -> DataFrame:
         "team_a", "team_b", "date",
         F.coalesce(F.sum("day_meetings").over(before), F.lit(0)).alias("meetings"),
         F.coalesce(F.sum("day_wins_a").over(before), F.lit(0)).alias("wins_a"))
-    with_history = dated.join(history, ["team_a", "team_b", "date"], "left")
+    # A NULL date matches no history row, so such rows get NULL without a separate branch.
+    with_history = pairs.join(history, ["team_a", "team_b", "date"], "left")
     team1_wins = F.when(F.col("team1") == F.col("team_a"), F.col("wins_a")).otherwise(
         F.col("meetings") - F.col("wins_a"))
-    scored = with_history.select("match_id", pct_half_up(team1_wins, F.col("meetings")).alias("head_to_head_win_pct"))
-    undated = pairs.filter(F.col("date").isNull()).select(
-        "match_id", F.lit(None).cast("double").alias("head_to_head_win_pct"))
-    return scored.unionByName(undated)
+    return with_history.select("match_id", pct_half_up(team1_wins, F.col("meetings")).alias("head_to_head_win_pct"))
 
 
 def feature_frame(decided: DataFrame) -> DataFrame:
@@ -174,9 +172,7 @@ def venue_win_rate(features: DataFrame) -> DataFrame:
         "venue", "team", "date",
         F.coalesce(F.sum("day_played").over(before), F.lit(0)).alias("played"),
         F.coalesce(F.sum("day_won").over(before), F.lit(0)).alias("won"))
-    rated = (known.withColumnRenamed("team1", "team")
-             .join(history, ["venue", "team", "date"], "left")
-             .select("match_id", pct_half_up(F.col("won"), F.col("played")).alias("venue_win_rate")))
-    unknown = base.filter(F.col("venue").isNull() | F.col("date").isNull()).select(
-        "match_id", F.lit(None).cast("double").alias("venue_win_rate"))
-    return rated.unionByName(unknown)
+    # A NULL venue or date matches no history row, so such rows get NULL without a separate branch.
+    return (base.withColumnRenamed("team1", "team")
+            .join(history, ["venue", "team", "date"], "left")
+            .select("match_id", pct_half_up(F.col("won"), F.col("played")).alias("venue_win_rate")))
