@@ -9,7 +9,7 @@ from crease.operators import features as feat
 from crease.operators import load as load_ops
 from crease.operators import profile
 from crease.schemas import DEFAULT_CUTOFF, FEATURE_TABLE_COLUMNS, FEATURES
-from crease.session import Workspace
+from crease.session import Workspace, checkpointed
 from crease.sources.tables import read_raw
 
 
@@ -24,7 +24,12 @@ def loaded_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decided(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.decided_matches(loaded_matches(spark, data_dir), loaded_deliveries(spark, data_dir))
+    """Decided matches with their per-match figures, checkpointed once.
+
+    Features, winners and history all start from this table; checkpointing it
+    (one row per match) lets every branch read it instead of re-scanning balls.
+    """
+    return checkpointed(feat.decided_matches(loaded_matches(spark, data_dir), loaded_deliveries(spark, data_dir)))
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from crease.plans import tables
 
 
-def test_feature_plan_has_no_nested_loops_and_reuses_exchanges(spark, sf001):
+def test_feature_plan_reads_balls_at_most_once_and_has_no_nested_loops(spark, sf001):
     df = tables.features_query(spark, sf001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
+    ball_scans = [line for line in plan.split("\n") if "FileScan" in line and "deliveries" in line]
+    assert len(ball_scans) <= 1
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    assert "ReusedExchange" in plan
