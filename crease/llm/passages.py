@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.text import known_id, original_id, slices, window_hashes, word_hashes
+from crease.session import checkpointed
 
 #: Difference covers: any two positions, moved on together by less than the period, both fall on the cover.
 COVERS = {7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}
@@ -29,8 +30,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50,
         raise ValueError("a window has at least 10 words")
     texts = docs.select(known_id(docs, id_col).alias("doc"), docs[text_col].alias("text"))
     anchors = texts.select("doc", F.explode(_anchors_udf(window)("text")).alias("anchor"))
-    common = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-              .where(F.col("first") < F.col("last")).select("anchor"))
+    common = checkpointed(anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+                          .where(F.col("first") < F.col("last")).select("anchor"))
     marked = anchors.join(common, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
     windows = (texts.join(marked.hint("shuffle_hash"), "doc")
                .select("doc", F.explode(_windows_udf(window)("text", "anchors")).alias("run")).select("doc", "run.*"))

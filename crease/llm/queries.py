@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.language import fit_language_model, language_of
 from crease.llm.lines import drop_repeated_lines
+from crease.llm.mixing import mix_sources, weights_in_turn
 from crease.llm.passages import drop_repeated_passages
 from crease.llm.simhash import near_duplicates
 
@@ -29,3 +31,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What dropping repeated passages leaves of every document: word counts and the SHA-256 of the kept text."""
     kept = drop_repeated_passages(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of every document in a mix of one and a half times all words, at source weights 5, 2, 1 in turn."""
+    docs = documents(spark, data_dir)
+    mixed = mix_sources(docs, weights_in_turn(docs, (5, 2, 1)), share=1.5, max_repeats=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, data_dir)
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    model = fit_language_model(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language_of(docs["text"], model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
 from crease.llm.text import known_id, original_id
+from crease.session import checkpointed
 
 #: Fingerprints compared at a time; a larger bucket is compared as pairs of blocks of this size.
 BLOCK = 4096
@@ -27,8 +28,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     zero and is linked like any other.  A missing id counts as the smallest; where it names a group,
     ``component_id`` is NULL.
     """
-    prints = docs.select(known_id(docs, id_col).alias("doc"),
-                         fingerprint_udf(shingle_words)(docs[text_col]).alias("fingerprint"))
+    prints = checkpointed(docs.select(known_id(docs, id_col).alias("doc"),
+                                      fingerprint_udf(shingle_words)(docs[text_col]).alias("fingerprint")))
     smallest = prints.groupBy("fingerprint").agg(F.min("doc").alias("doc"))
     groups = connected_components(linked_fingerprints(smallest, max_bits))
     named = (smallest.join(groups, F.col("fingerprint") == F.col("node"), "left")
