@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.text import known_id
+from crease.llm.text import join_frequent, known_id
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
@@ -34,7 +34,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40,
     shared = (lines.groupBy("high", "low")
               .agg(F.count_distinct("doc").alias("n_docs"), F.max("doc").alias("keeper"))
               .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    dropped = (lines.join(shared, ["high", "low"]).where(F.col("doc") < F.col("keeper"))
+    dropped = (join_frequent(lines, shared, "high", "low").where(F.col("doc") < F.col("keeper"))
                .groupBy("doc").agg(F.collect_set(F.struct("high", "low")).alias("dropped")))
     kept = (packed.join(dropped.hint("shuffle_hash"), "doc", "left")
             .select("others", _kept_udf(key_of)("text", "dropped").alias("kept")))

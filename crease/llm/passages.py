@@ -28,22 +28,38 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50,
     """
     if window < 10:
         raise ValueError("a window has at least 10 words")
-    texts = docs.select(known_id(docs, id_col).alias("doc"), docs[text_col].alias("text"))
-    anchors = texts.select("doc", F.explode(_anchors_udf(window)("text")).alias("anchor"))
-    common = checkpointed(anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-                          .where(F.col("first") < F.col("last")).select("anchor"))
-    marked = anchors.join(common, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
-    windows = (texts.join(marked.hint("shuffle_hash"), "doc")
+    texts = (docs.select(known_id(docs, id_col).alias("doc"), docs[text_col].alias("text"))
+             .join(_later_copies(docs, id_col, text_col).hint("shuffle_hash"), "doc", "left")
+             .select("doc", "text", F.coalesce(F.array_contains("copies", F.xxhash64("text")), F.lit(False)).alias("copy")))
+    first_texts = texts.where(~F.col("copy")).select("doc", "text")
+    anchors = first_texts.select("doc", F.explode(_anchors_udf(window)("text")).alias("anchor"))
+    common = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+              .where(F.col("first") < F.col("last")).select("anchor"))
+    marked = join_frequent(anchors, common, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
+    windows = (first_texts.join(marked.hint("shuffle_hash"), "doc")
                .select("doc", F.explode(_windows_udf(window)("text", "anchors")).alias("run")).select("doc", "run.*"))
     earliest = (windows.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                 .where(F.col("first") < F.col("last")).drop("last"))
-    repeated = (windows.join(earliest, ["high", "low"]).where(F.col("doc") > F.col("first"))
+    repeated = (join_frequent(windows, earliest, "high", "low").where(F.col("doc") > F.col("first"))
                 .groupBy("doc").agg(F.collect_set("high").alias("repeated")))
     return (texts.join(repeated.hint("shuffle_hash"), "doc", "left")
-            .select("doc", _kept_udf(window)("text", "repeated").alias("kept"))
+            .select("doc", _kept_udf(window)("text", "repeated", "copy").alias("kept"))
             .select(original_id("doc").alias("doc_id"), "kept.*"))
 
 
+def _later_copies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per ``doc`` the hashes (``copies``) of those of its texts that a document with a smaller id has too.
+
+    These lose all their windows anyway, and the others then rarely have any in common.
+    """
+    contents = checkpointed(docs.select(known_id(docs, id_col).alias("doc"), F.xxhash64(docs[text_col]).alias("copy"),
+                                        F.xxhash64(F.lit(1), docs[text_col]).alias("check")))
+    first = (contents.groupBy("copy", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+             .where(F.col("first") < F.col("last")).drop("last"))
+    return (join_frequent(contents, first, "copy", "check").where(F.col("doc") > F.col("first"))
+            .groupBy("doc").agg(F.collect_set("copy").alias("copies")))
+
+
 def _cover(window: int) -> tuple[int, np.ndarray]:
     """The period and the cover whose anchors keep at least a third of the window."""
     period = max(p for p in COVERS if window - p + 1 >= window / 3)
@@ -114,12 +130,14 @@ def _windows_udf(window: int):
 
 def _kept_udf(window: int):
     @F.arrow_udf("text string, n_words bigint, n_removed bigint")
-    def kept_words(texts: pa.Array, repeated: pa.Array) -> pa.Array:
+    def kept_words(texts: pa.Array, repeated: pa.Array, copies: pa.Array) -> pa.Array:
         kept, counts = [], []
-        for text, runs in zip(texts, repeated):
+        for text, runs, copy in zip(texts, repeated, copies):
             words = (text.as_buffer().to_pybytes() if text.is_valid else b"").split()
             n_words = len(words)
-            if runs.is_valid:
+            if copy.as_py() and n_words >= window:
+                words = []
+            elif runs.is_valid:
                 hashes, rows = word_hashes(pa.array([text]))
                 at = np.flatnonzero(_starts(rows, window))
                 hits = at[np.isin(window_hashes(hashes, at, window).view(np.int64), runs.values.to_numpy())]

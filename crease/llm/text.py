@@ -34,6 +34,18 @@ def original_id(column: str) -> Column:
     return F.nullif(F.col(column), F.lit(NO_ID))
 
 
+def join_frequent(rows: DataFrame, frequent: DataFrame, key: str, *more: str) -> DataFrame:
+    """Inner join with a table grouped by the long ``key`` and ``more``, in which few keys may have most rows.
+
+    Spark would leave the grouped table where it is and send all rows of a key to it.  Joined by the
+    inverted key, both sides are dealt out anew, and the hot keys' rows can be split over many tasks.
+    """
+    inverted = frequent.select(F.bitwise_not(key).alias("_inverted"), *[F.col(c).alias(f"_{c}") for c in more],
+                               *[c for c in frequent.columns if c not in (key, *more)])
+    same = [F.bitwise_not(rows[key]) == F.col("_inverted"), *[rows[c] == F.col(f"_{c}") for c in more]]
+    return rows.join(inverted, same).drop("_inverted", *[f"_{c}" for c in more])
+
+
 def slices(texts: pa.Array, limit: int = 1 << 22) -> Iterator[tuple[int, int]]:
     """Row ranges of a string array with at most ``limit`` bytes each, or one longer row."""
     offsets = _offsets(texts)
