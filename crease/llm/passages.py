@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.text import known_id, original_id, slices, window_hashes, word_hashes
+from crease.llm.text import join_frequent, known_id, original_id, slices, window_hashes, word_hashes
 from crease.session import checkpointed
 
 #: Difference covers: any two positions, moved on together by less than the period, both fall on the cover.
