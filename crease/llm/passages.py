@@ -20,7 +20,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50,
 
     Only words at difference-cover positions start an anchor, a shorter run that is hashed.  Two equal
     windows always have an anchor in common at the same place, so only windows around anchors found in
-    several documents are extended to full length, hashed to 128 bits and compared.
+    several documents are extended to full length, hashed to 96 bits and compared.
 
     Returns one row per input row: ``doc_id``, ``text`` (kept words joined by one space), ``n_words``
     (before) and ``n_removed``.  A NULL text has no words.  Rows that share an id are one document and
@@ -32,13 +32,13 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50,
              .join(_later_copies(docs, id_col, text_col).hint("shuffle_hash"), "doc", "left")
              .select("doc", "text", F.coalesce(F.array_contains("copies", F.xxhash64("text")), F.lit(False)).alias("copy")))
     first_texts = texts.where(~F.col("copy")).select("doc", "text")
-    anchors = first_texts.select("doc", F.explode(_anchors_udf(window)("text")).alias("anchor"))
+    anchors = first_texts.select(F.explode(_anchors_udf(window)("text")).alias("anchor"), "doc")
     common = (anchors.groupBy("anchor").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
               .where(F.col("first") < F.col("last")).select("anchor"))
     marked = join_frequent(anchors, common, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors"))
     windows = (first_texts.join(marked.hint("shuffle_hash"), "doc")
-               .select("doc", F.explode(_windows_udf(window)("text", "anchors")).alias("run")).select("doc", "run.*"))
-    earliest = (windows.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+               .select("doc", F.explode(_windows_udf(window)("text", "anchors")).alias("run")).select("run.*", "doc"))
+    earliest = (windows.groupBy("low", "high").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
                 .where(F.col("first") < F.col("last")).drop("last"))
     repeated = (join_frequent(windows, earliest, "high", "low").where(F.col("doc") > F.col("first"))
                 .groupBy("doc").agg(F.collect_set("high").alias("repeated")))
@@ -74,12 +74,15 @@ def _starts(rows: np.ndarray, length: int) -> np.ndarray:
 
 
 def _anchors(words: np.ndarray, rows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers and hashes of the anchors of all rows."""
+    """Word numbers and hashes of the anchors of all rows.
+
+    The hashes have 48 bits, which are enough to pick windows and take less room in shuffles.
+    """
     period, covered = _cover(window)
     length = window - period + 1
     place = np.arange(rows[-1]) - np.repeat(rows[:-1], np.diff(rows))
     at = np.flatnonzero(covered[place % period] & _starts(rows, length))
-    return at, window_hashes(words, at, length).view(np.int64)
+    return at, window_hashes(words, at, length).view(np.int64) & -(1 << 16)
 
 
 def _lists(values: list[pa.Array], sizes: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -105,9 +108,9 @@ def _anchors_udf(window: int):
 
 
 def _windows_udf(window: int):
-    run = pa.struct([("high", pa.int64()), ("low", pa.int64())])
+    run = pa.struct([("low", pa.int64()), ("high", pa.int64())])
 
-    @F.arrow_udf("array<struct<high: bigint, low: bigint>>")
+    @F.arrow_udf("array<struct<low: bigint, high: bigint>>")
     def windows(texts: pa.Array, marked: pa.Array) -> pa.Array:
         values, sizes = [], []
         for start, stop in slices(texts):
@@ -121,8 +124,9 @@ def _windows_udf(window: int):
                 np.add.at(near, np.maximum(hits - period + 1, rows[i]), 1)
                 np.add.at(near, hits + 1, -1)
             runs = np.flatnonzero((np.cumsum(near[:-1]) > 0) & _starts(rows, window))
-            both = [pa.array(window_hashes(words, runs, window, kind).view(np.int64)) for kind in (1, 2)]
-            values.append(pa.StructArray.from_arrays(both, fields=list(run)))
+            low = window_hashes(words, runs, window, 2).view(np.int64) & -(1 << 32)
+            high = window_hashes(words, runs, window).view(np.int64)
+            values.append(pa.StructArray.from_arrays([pa.array(low), pa.array(high)], fields=list(run)))
             sizes.append(_counts(runs, rows))
         return _lists(values, sizes, run)
     return windows

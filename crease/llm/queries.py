@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.llm.decontamination import benchmark_matches
 from crease.llm.language import fit_language_model, language_of
 from crease.llm.lines import drop_repeated_lines
 from crease.llm.mixing import mix_sources, weights_in_turn
@@ -47,3 +48,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), language_of(docs["text"], model).alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, with the item, the place and the similarity."""
+    return benchmark_matches(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

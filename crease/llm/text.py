@@ -7,7 +7,7 @@ without decoding it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,6 +34,11 @@ def original_id(column: str) -> Column:
     return F.nullif(F.col(column), F.lit(NO_ID))
 
 
+def once(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """``expression`` of a value that is computed once, not at each of its mentions."""
+    return F.get(F.transform(F.array(value), expression), 0)
+
+
 def join_frequent(rows: DataFrame, frequent: DataFrame, key: str, *more: str) -> DataFrame:
     """Inner join with a table grouped by the long ``key`` and ``more``, in which few keys may have most rows.
 
