@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.llm.decontamination import benchmark_matches
 from crease.llm.language import fit_language_model, language_of
+from crease.llm.licenses import license_notices
 from crease.llm.lines import drop_repeated_lines
 from crease.llm.mixing import mix_sources, weights_in_turn
 from crease.llm.passages import drop_repeated_passages
+from crease.llm.privacy import PATTERNS, personal_data, span_list
 from crease.llm.simhash import near_duplicates
 
 
@@ -53,3 +55,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold benchmark items, with the item, the place and the similarity."""
     return benchmark_matches(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document's notices name, and the known licence sentences in it."""
+    return license_notices(documents(spark, data_dir))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: a count per kind, a digest of these spans, and all spans with revealing terms."""
+    found = personal_data(documents(spark, data_dir))
+
+    def of_kind(place: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == place)).cast("long")
+
+    base = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
+    return found.select("doc_id", *[of_kind(place).alias(f"n_{kind}") for place, kind in enumerate(PATTERNS)],
+                        F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
