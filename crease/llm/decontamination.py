@@ -26,26 +26,27 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     is one shingle.
 
     Returns the best window of each matching pair: ``doc_id``, ``item_id``, ``start`` (word, from 0),
-    ``n_words`` and ``similarity``.  NULL and wordless texts match nothing.  Rows that share an id are searched
-    each by itself and reported once.
+    ``n_words``, ``similarity`` and ``content`` (hash of the document's text).  NULL and wordless texts match
+    nothing.  Rows alike in id and text are reported once.
     """
     known = checkpointed(items.select(items[item_col].alias("item"), _words(items[item_text_col]).alias("words"))
                          .where(F.size("words") > 0).withColumn("shingles", _shingles(F.col("words"), shingle_words)))
-    texts = docs.select(known_id(docs, id_col).alias("doc"), docs[text_col].alias("text"))
+    texts = docs.select(known_id(docs, id_col).alias("doc"), F.xxhash64(docs[text_col]).alias("content"),
+                        docs[text_col].alias("text"))
     places = known.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
     if places.count() <= MOST_SENT:
         places = F.broadcast(places)
-    windows = (texts.select("doc", F.posexplode(_shingles(_words(F.col("text")), shingle_words)).alias("at", "shingle"))
+    windows = (texts.select("doc", "content", F.posexplode(_shingles(_words(F.col("text")), shingle_words)).alias("at", "shingle"))
                .join(places, "shingle")
-               .select("doc", F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n_words")
+               .select("doc", "content", F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n_words")
                        .alias("window"))
-               .groupBy("doc").agg(F.collect_set("window").alias("windows")))
+               .groupBy("doc", "content").agg(F.collect_set("window").alias("windows")))
     placed = checkpointed(
-        texts.join(windows.hint("shuffle_hash"), "doc")
-        .select("doc", _words(F.col("text")).alias("all"), "windows")
-        .select("doc", F.explode(F.transform("windows", lambda w: F.struct(
+        texts.join(windows.hint("shuffle_hash"), ["doc", "content"])
+        .select("doc", "content", _words(F.col("text")).alias("all"), "windows")
+        .select("doc", "content", F.explode(F.transform("windows", lambda w: F.struct(
             w["start"].alias("start"), F.slice("all", w["start"] + 1, w["n_words"]).alias("words")))).alias("window"))
-        .select("doc", "window.*").where(F.size("words") > 0))
+        .select("doc", "content", "window.*").where(F.size("words") > 0))
     contents = placed.select("words").distinct()
     near = _near(_printed(contents, "words"), _printed(known.select("item", "words"), "item", "words"), max_bits)
     window_shingles = _shingles(F.col("words"), shingle_words)
@@ -53,8 +54,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
              .withColumn("similarity", _weighted_jaccard(window_shingles, F.col("shingles")))
              .where(F.col("similarity") >= similarity).select("words", "item", "similarity"))
     best = F.max_by(F.struct("start", F.size("words").alias("n_words")), F.struct("similarity", -F.col("start")))
-    return (placed.join(alike, "words").groupBy("doc", "item").agg(best.alias("best"), F.max("similarity").alias("similarity"))
-            .select(original_id("doc").alias("doc_id"), F.col("item").alias("item_id"), "best.*", "similarity"))
+    return (placed.join(alike, "words").groupBy("doc", "content", "item").agg(best.alias("best"), F.max("similarity").alias("similarity"))
+            .select(original_id("doc").alias("doc_id"), F.col("item").alias("item_id"), "best.*", "similarity", "content"))
 
 
 def _words(text: Column) -> Column:

@@ -29,16 +29,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     ``component_id`` is NULL.
     """
     prints = checkpointed(docs.select(known_id(docs, id_col).alias("doc"),
-                                      fingerprint_udf(shingle_words)(docs[text_col]).alias("fingerprint")))
+                                      fingerprint_udf(shingle_words)(docs[text_col]).alias("fingerprint"),
+                                      F.xxhash64(docs[text_col]).alias("content")))
     smallest = prints.groupBy("fingerprint").agg(F.min("doc").alias("doc"))
     groups = connected_components(linked_fingerprints(smallest, max_bits))
     named = (smallest.join(groups, F.col("fingerprint") == F.col("node"), "left")
              .select("fingerprint", "doc", F.coalesce("root", "fingerprint").alias("root")))
     first = named.groupBy("root").agg(F.min("doc").alias("component_id"))
-    members = named.join(first, "root").select("fingerprint", "component_id")
+    members = named.join(first, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
     return prints.join(members, "fingerprint").select(
         original_id("doc").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        original_id("component_id").alias("component_id"))
+        original_id("component_id").alias("component_id"), "group", "content")
 
 
 def fingerprint_udf(shingle_words: int):
