@@ -38,6 +38,11 @@ def _loads(text):
     return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
 
 
+def _storable(text: str) -> str:
+    """The text with lone surrogates, which an escape can make and UTF-8 can't hold, as question marks."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 def _as_text(value):
     if value is None:
         return None
@@ -46,8 +51,8 @@ def _as_text(value):
     if value is False:
         return "false"
     if isinstance(value, str):
-        return str(value)
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return _storable(str(value))
+    return _storable(json.dumps(value, separators=(",", ":"), ensure_ascii=False))
 
 
 def _is_empty(value) -> bool:
@@ -60,7 +65,7 @@ def parse_body(body: str | None) -> dict:
     """error ('no_rows', 'bad_rows' or None), n_rows, keys in first-seen order, and each element's pairs."""
     try:
         doc = _loads(body) if body else None
-    except ValueError:
+    except (ValueError, RecursionError):  # not JSON, or nested too deeply to be a request
         doc = None
     if not isinstance(doc, dict):
         return {"error": "no_rows", "n_rows": None, "keys": None, "elements": None}
@@ -76,8 +81,8 @@ def parse_body(body: str | None) -> dict:
     elements = []
     for element in rows:
         for key in element:
-            seen.setdefault(key, None)
-        elements.append({"keys": list(element.keys()), "values": [_as_text(v) for v in element.values()]})
+            seen.setdefault(_storable(key), None)
+        elements.append({"keys": [_storable(key) for key in element], "values": [_as_text(v) for v in element.values()]})
     return {"error": None, "n_rows": len(rows), "keys": list(seen), "elements": elements}
 
 

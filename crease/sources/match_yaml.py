@@ -52,7 +52,7 @@ def parse_match_file(content: str) -> tuple[dict, list[dict]]:
     """The header fields and the deliveries of one match file; raises on an unreadable file."""
     try:
         doc = yaml.load(content, Loader=_LOADER)
-    except yaml.YAMLError as error:
+    except (yaml.YAMLError, RecursionError) as error:
         raise _Unreadable("unparseable") from error
     if not isinstance(doc, dict) or not isinstance(doc.get("info"), dict) or "innings" not in doc:
         raise _Unreadable("missing_info_or_innings")
@@ -99,6 +99,9 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         out = []
         for file in batch.to_pylist():
             base = {"path": file["path"], "match_id": file["match_id"], "modified_at": file["modified_at"]}
+            if file["match_id"] is None:
+                out.append({**base, "kind": "bad", "reason": "match number out of range"})
+                continue
             try:
                 header, balls = parse_match_file(file["content"])
             except _Unreadable as error:
@@ -136,7 +139,7 @@ def ingest_match_yaml(files: DataFrame, checkpoint: bool = True) -> YamlIngest:
     one match the latest modified_at wins (ties by path).
     """
     match_files = (files.filter(F.col("path").rlike(MATCH_FILE))
-                   .withColumn("match_id", F.regexp_extract("path", MATCH_FILE, 2).cast("long"))
+                   .withColumn("match_id", F.regexp_extract("path", MATCH_FILE, 2).try_cast("long"))
                    .select("path", "match_id", "modified_at", "content"))
     # Spread files over tasks by path, parse each once, and keep the parsed rows for the three outputs.
     parts = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
