@@ -20,15 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
                          .where(F.col("node") != F.col("root")).distinct())
     before, now = None, _digest(stars)
     while now != before:
-        both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        larger = (both.join(_smallest(both), "node").where(F.col("root") > F.col("node"))
-                  .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
-        smallest = _smallest(larger)
-        others = larger.join(smallest, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
-        stars = checkpointed(others.unionByName(smallest.withColumnRenamed("least", "root"))
-                             .where(F.col("node") != F.col("root")).distinct())
+        both = _pairs(stars, ("node", "root"), ("root", "node"))
+        larger = _pairs(both.join(_smallest(both), "node").where(F.col("root") > F.col("node")), ("root", "least"))
+        stars = checkpointed(_pairs(larger.join(_smallest(larger), "node"), ("root", "least"), ("node", "least"))
+                             .where(F.col("node") != F.col("root")))
         before, now = now, _digest(stars)
-    return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+    return _pairs(stars, ("node", "root"), ("root", "root"))
+
+
+def _pairs(links: DataFrame, *columns: tuple[str, str]) -> DataFrame:
+    """The distinct pairs that the named columns of each row make, as ``node`` and ``root``."""
+    pairs = F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("root")) for a, b in columns])
+    return links.select(F.explode(pairs).alias("pair")).select("pair.*").distinct()
 
 
 def _smallest(links: DataFrame) -> DataFrame:
