@@ -116,34 +116,29 @@ def resolve_file_loads(uploads: DataFrame, stored_keys: DataFrame | None = None,
     ok_ids = checks.filter(F.col("reason").isNull()).select("upload_id", "uploaded_at")
     members = (uploads.select("upload_id", *KEY).join(ok_ids, "upload_id").distinct()
                .select(F.struct("uploaded_at", "upload_id").alias("order"), "upload_id", *KEY))
-    if stored_keys is not None:
-        # Keys already stored behave as an accepted upload ahead of every file.
-        preloaded = (stored_keys.select(*KEY).distinct()
-                     .select(F.struct(F.lit(None).cast("timestamp").alias("uploaded_at"),
-                                      F.lit(None).cast("long").alias("upload_id")).alias("order"),
-                             F.lit(None).cast("long").alias("upload_id"), *KEY))
-        members = preloaded.unionByName(members)
     if checkpoint:
         members = checkpointed(members)
-    status = members.select(F.col("upload_id").alias("sid")).distinct().select(
-        "sid", F.when(F.col("sid").isNull(), F.lit("accepted")).otherwise(F.lit("open")).alias("status"))
+    status = members.groupBy(F.col("upload_id").alias("sid")).agg(F.lit("open").alias("status"))
+    if stored_keys is not None:
+        taken = members.join(stored_keys.select(*KEY), KEY, "left_semi").select(F.col("upload_id").alias("sid")).distinct()
+        status = status.join(taken.withColumn("taken", F.lit("rejected")), "sid", "left").select(
+            "sid", F.coalesce("taken", "status").alias("status"))
     while True:
-        live = (members.join(status, F.col("upload_id").eqNullSafe(F.col("sid")))
-                .drop("sid").filter(F.col("status") != "rejected"))
+        live = members.join(status, F.col("upload_id") == F.col("sid")).drop("sid").filter(F.col("status") != "rejected")
         first = live.groupBy(*KEY).agg(F.min(F.struct("order", "status", "upload_id")).alias("first"))
         votes = (live.filter(F.col("status") == "open").join(first, KEY)
                  .groupBy(F.col("upload_id").alias("vid")).agg(
                      F.count_if(F.col("first.status") == "accepted").alias("blocked"),
-                     F.count_if(F.col("first.upload_id").eqNullSafe(F.col("upload_id"))).alias("leading"),
+                     F.count_if(F.col("first.upload_id") == F.col("upload_id")).alias("leading"),
                      F.count(F.lit(1)).alias("keys")))
         decided = votes.select("vid", F.when(F.col("blocked") > 0, F.lit("rejected"))
                                .when(F.col("leading") == F.col("keys"), F.lit("accepted")).alias("new_status"))
-        status = (status.join(decided, F.col("sid").eqNullSafe(F.col("vid")), "left")
+        status = (status.join(decided, F.col("sid") == F.col("vid"), "left")
                   .select("sid", F.coalesce("new_status", "status").alias("status")))
         status = checkpointed(status) if checkpoint else status.cache()
         if status.filter(F.col("status") == "open").limit(1).count() == 0:
             break
-    status = status.filter(F.col("sid").isNotNull()).withColumnRenamed("sid", "upload_id")
+    status = status.withColumnRenamed("sid", "upload_id")
     report = checks.join(status, "upload_id", "left").select(
         "upload_id", "file_name", "uploaded_at", "n_rows",
         F.when(F.col("reason").isNull() & (F.col("status") == "accepted"), F.lit("accepted"))

@@ -25,15 +25,14 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all uploads into the stored merged predictions table and return it.
 
-    The merge reads the stored table, so the new version is checkpointed before it
-    replaces the old one.  Replaying uploads already merged leaves the table as it is.
+    The merged table is a new version, which counts once it is complete: a job that stops midway
+    leaves the old one.  Replaying uploads already merged leaves the table as it is.
     """
     ws = Workspace.for_data(spark, data_dir)
     stored = ws.read("predictions_merged") if ws.exists("predictions_merged") else None
     result = pred.merge_predictions(_uploads(spark, data_dir), stored)
     ws.replace(result.quarantine, "predictions_merge_quarantine")
-    merged = checkpointed(result.merged)
-    return ws.replace(merged, "predictions_merged").select(*pred.STORED_COLUMNS)
+    return ws.replace(result.merged, "predictions_merged").select(*pred.STORED_COLUMNS)
 
 
 def merged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +43,16 @@ def merged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-or-nothing load of the upload files into the stored predictions table.
 
-    The table is created when absent; accepted files are appended; every file's
-    decision goes to ``upload_load_report``.  A file whose keys are already
-    stored is refused, so loading the same files again changes nothing.
+    The table is created when absent; the accepted files of a run are added together or, if the
+    job stops midway, not at all; every file's decision goes to ``upload_load_report``.  A file
+    whose keys are already stored is refused, so loading the same files again changes nothing.
     """
     ws = Workspace.for_data(spark, data_dir)
     uploads = _uploads(spark, data_dir)
-    stored = ws.read("predictions") if ws.exists("predictions") else None
+    stored = ws.read_all("predictions") if ws.exists("predictions") else None
     report = ws.replace(pred.resolve_file_loads(uploads, stored), "upload_load_report")
     rows = pred.accepted_rows(uploads, report).select(*pred.STORED_COLUMNS)
-    rows.write.mode("append").parquet(ws.path("predictions"))
-    return ws.read("predictions").select(*pred.STORED_COLUMNS)
+    return ws.append(rows, "predictions").select(*pred.STORED_COLUMNS)
 
 
 def upload_load_report(spark: SparkSession, data_dir: str) -> DataFrame:

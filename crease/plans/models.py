@@ -33,7 +33,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
     ws = Workspace.for_data(spark, data_dir)
-    if not ws.exists("models/logistic/metadata"):
+    if not ws.has_file(ws.path("models/logistic/metadata/_SUCCESS")):
         fit_logistic(spark, data_dir)
     return PipelineModel.load(ws.path("models/logistic"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,21 +86,54 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as table ``name``, replacing any earlier version, and read it back.
+        """Write ``df`` as the new version of table ``name`` and read it back.
 
-        Reading the written table cuts the lineage, so later stages start from files.
+        Every version has its own folder and counts once Spark has marked it as complete, so a
+        write that stops midway leaves the version before it in place.  Older versions stay until
+        someone deletes them.  Reading the written table cuts the lineage, so later stages start
+        from files.
         """
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        return self.spark.read.parquet(self._write(df, name, partition_by))
+
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add ``df`` to the table ``name``, wholly or not at all, and return :meth:`read_all` of it."""
+        self._write(df, name)
+        return self.read_all(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The last complete version of a table written with :meth:`replace`."""
+        return self.spark.read.parquet(self._complete(name)[-1])
+
+    def read_all(self, name: str) -> DataFrame:
+        """Everything that :meth:`append` has added to a table."""
+        return self.spark.read.parquet(*self._complete(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        return bool(self._complete(name))
+
+    def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        last = max((int(folder.split("-")[1]) for folder in self._versions(name)), default=0)
+        path = f"{self.path(name)}/version-{last + 1:09d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path, partitionBy=partition_by)
+        return path
+
+    def _complete(self, name: str) -> list[str]:
+        paths = [f"{self.path(name)}/{folder}" for folder in self._versions(name)]
+        return [path for path in paths if self.has_file(f"{path}/_SUCCESS")]
+
+    def _versions(self, name: str) -> list[str]:
+        files, folder = self._files(self.path(name))
+        if not files.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in files.listStatus(folder)]
+        return sorted(n for n in names if n.startswith("version-"))
+
+    def has_file(self, path: str) -> bool:
+        files, file = self._files(path)
+        return files.exists(file)
+
+    def _files(self, path: str) -> tuple:
+        """The file system that holds a path, and the path in its terms."""
+        context = self.spark.sparkContext
+        there = context._jvm.org.apache.hadoop.fs.Path(path)
+        return there.getFileSystem(context._jsc.hadoopConfiguration()), there

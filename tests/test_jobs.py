@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from crease.plans import tables
+from crease.plans import evaluation, tables
 from crease.session import Workspace
 
 
@@ -20,6 +21,23 @@ def test_training_tables_rerun_gives_the_same_tables(spark, sf001):
     assert summary == {"train": ws.read("train").count(), "test": ws.read("test").count()}
 
 
+def test_a_write_that_stops_midway_changes_no_table(spark, scratch_dir):
+    ws = Workspace(spark, scratch_dir)
+    ws.replace(spark.range(3), "numbers")
+    ws.append(spark.range(3), "added")
+    stopped = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    for write in (ws.replace, ws.append):
+        with pytest.raises(Exception, match="stopped"):
+            write(stopped, "numbers" if write == ws.replace else "added")
+    assert ws.read("numbers").count() == ws.read_all("added").count() == 3
+    assert ws.append(spark.range(3), "added").count() == 6 and ws.replace(spark.range(4), "numbers").count() == 4
+
+
+def test_loading_the_same_predictions_again_adds_nothing(spark, sf001):
+    first = sorted(evaluation.load_predictions(spark, sf001).collect(), key=str)
+    assert first and sorted(evaluation.load_predictions(spark, sf001).collect(), key=str) == first
+
+
 def test_load_laws(spark, odd_dir):
     from crease.operators import load as load_ops
     from crease.sources.tables import read_raw
