@@ -25,27 +25,38 @@ def _first_innings_phase(overs: tuple[int, int]) -> Column:
     return (F.col("inning") == 1) & F.col("over").between(overs[0], overs[1])
 
 
-def innings_summary(deliveries: DataFrame, powerplay: tuple[int, int] = POWERPLAY_OVERS,
-                    death: tuple[int, int] = DEATH_OVERS) -> DataFrame:
-    """One row per match_id: presence and totals of innings 1 and 2, and phase runs.
+def innings_totals(deliveries: DataFrame, powerplay: tuple[int, int] = POWERPLAY_OVERS,
+                   death: tuple[int, int] = DEATH_OVERS) -> DataFrame:
+    """One row per match_id and innings number present: all runs and those of the two phases.
 
-    Presence counts balls, so an innings whose runs are all NULL is still present.
     Sums skip NULL runs and are NULL when no value is left.
     """
-    runs = F.col("total_runs")
-    return deliveries.groupBy("match_id").agg(
+    def runs_within(overs: tuple[int, int]) -> Column:
+        return F.sum(F.when(F.col("over").between(*overs), F.col("total_runs"))).cast("long")
+
+    return deliveries.groupBy("match_id", "inning").agg(
+        F.sum("total_runs").cast("long").alias("total_runs"),
+        runs_within(powerplay).alias("powerplay_runs"), runs_within(death).alias("death_overs_runs"))
+
+
+def innings_summary(innings: DataFrame) -> DataFrame:
+    """One row per match_id of the innings totals: presence and totals of innings 1 and 2, and phase runs.
+
+    An innings with balls is present even if all its runs are NULL.
+    """
+    def of(inning: int, name: str) -> Column:
+        return F.max(F.when(F.col("inning") == inning, F.col(name)))
+
+    return innings.groupBy("match_id").agg(
         (F.count_if(F.col("inning") == 1) > 0).alias("has_inning1"),
         (F.count_if(F.col("inning") == 2) > 0).alias("has_inning2"),
-        F.sum(F.when(F.col("inning") == 1, runs)).cast("long").alias("first_innings_runs"),
-        F.sum(F.when(F.col("inning") == 2, runs)).cast("long").alias("second_innings_runs"),
-        F.sum(F.when(_first_innings_phase(powerplay), runs)).cast("long").alias("powerplay_runs"),
-        F.sum(F.when(_first_innings_phase(death), runs)).cast("long").alias("death_overs_runs"),
-    )
+        of(1, "total_runs").alias("first_innings_runs"), of(2, "total_runs").alias("second_innings_runs"),
+        of(1, "powerplay_runs").alias("powerplay_runs"), of(1, "death_overs_runs").alias("death_overs_runs"))
 
 
-def match_scores(deliveries: DataFrame) -> DataFrame:
+def match_scores(innings: DataFrame) -> DataFrame:
     """(match_id, inning, total_runs) for every innings number present."""
-    return deliveries.groupBy("match_id", "inning").agg(F.sum("total_runs").cast("long").alias("total_runs"))
+    return innings.select("match_id", "inning", "total_runs")
 
 
 def phase_runs(deliveries: DataFrame, overs: tuple[int, int], name: str) -> DataFrame:
@@ -54,13 +65,13 @@ def phase_runs(deliveries: DataFrame, overs: tuple[int, int], name: str) -> Data
         F.sum(F.when(_first_innings_phase(overs), F.col("total_runs"))).cast("long").alias(name))
 
 
-def decided_matches(matches: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Loaded matches with both innings 1 and 2, their winner and per-match run figures.
+def decided_matches(matches: DataFrame, innings: DataFrame) -> DataFrame:
+    """Loaded matches with both innings 1 and 2 in the innings totals, their winner and run figures.
 
     team1 is taken to bat first and wins only with strictly more runs; a tie or a
     NULL total goes to team2.  Innings 3 and later are ignored.
     """
-    summary = innings_summary(deliveries).filter(F.col("has_inning1") & F.col("has_inning2"))
+    summary = innings_summary(innings).filter(F.col("has_inning1") & F.col("has_inning2"))
     joined = matches.join(summary, "match_id", "inner")
     team1_won = F.coalesce(F.col("first_innings_runs") > F.col("second_innings_runs"), F.lit(False))
     return joined.withColumn("winner", F.when(team1_won, F.col("team1")).otherwise(F.col("team2")))

@@ -74,10 +74,14 @@ class DeliveryLoad:
 
 
 def load_deliveries(raw: DataFrame) -> DeliveryLoad:
-    """Validate ball rows: reject over-long text, then keep one copy of each distinct row."""
+    """Validate ball rows: reject over-long text, then keep one copy of each distinct row.
+
+    The rows are dealt out by match, so sums per match need no further shuffle.  A match has a bounded
+    number of balls.
+    """
     raw = raw.select(*DELIVERY_COLUMNS)
     tagged = raw.withColumn("rule", _first_broken_rule(delivery_rules()))
-    kept = tagged.filter(F.col("rule").isNull()).drop("rule").dropDuplicates()
+    kept = tagged.filter(F.col("rule").isNull()).drop("rule").repartition("match_id").dropDuplicates()
     quarantine = tagged.filter(F.col("rule").isNotNull())
     return DeliveryLoad(kept, quarantine)
 

@@ -26,4 +26,4 @@ def ingest_match_yaml(spark: SparkSession, data_dir: str) -> DataFrame:
 def yaml_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows for the YAML matches, with the main table's winner and feature rules."""
     result = ingest_files(_files(spark, data_dir))
-    return feat.match_features(feat.decided_matches(result.matches, result.deliveries))
+    return feat.match_features(feat.decided_matches(result.matches, feat.innings_totals(result.deliveries)))

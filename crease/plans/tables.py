@@ -29,7 +29,8 @@ def decided(spark: SparkSession, data_dir: str) -> DataFrame:
     Features, winners and history all start from this table; checkpointing it
     (one row per match) lets every branch read it instead of re-scanning balls.
     """
-    return checkpointed(feat.decided_matches(loaded_matches(spark, data_dir), loaded_deliveries(spark, data_dir)))
+    innings = feat.innings_totals(loaded_deliveries(spark, data_dir))
+    return checkpointed(feat.decided_matches(loaded_matches(spark, data_dir), innings))
 
 
 def feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,10 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, place and type of every column that the match and ball files hold."""
     rows = []
     for name in ["match_info", "deliveries"]:
-        rows += load_ops.describe_columns(read_raw(spark, data_dir, name), name)
+        rows += load_ops.describe_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
 
 
@@ -98,7 +100,7 @@ def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total runs per (match_id, inning); writes the match_scores table."""
     ws = Workspace.for_data(spark, data_dir)
-    return ws.replace(feat.match_scores(loaded_deliveries(spark, data_dir)), "match_scores")
+    return ws.replace(feat.match_scores(feat.innings_totals(loaded_deliveries(spark, data_dir))), "match_scores")
 
 
 def match_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +161,9 @@ def build_training_tables(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     ws = Workspace.for_data(spark, data_dir)
     matches = load_matches(spark, data_dir)
     deliveries = load_deliveries(spark, data_dir)
-    ws.replace(feat.match_scores(deliveries), "match_scores")
-    decided_rows = feat.decided_matches(matches, deliveries)
+    innings = ws.replace(feat.innings_totals(deliveries), "innings_totals")
+    ws.replace(feat.match_scores(innings), "match_scores")
+    decided_rows = checkpointed(feat.decided_matches(matches, innings))
     ws.replace(feat.match_winners(decided_rows), "match_winners")
     features = ws.replace(feat.match_features(decided_rows), "match_features")
     split = ws.replace(feat.chronological_split(features, cutoff), "split_features", partition_by=["split"])
@@ -226,7 +229,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_innings_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = feat.match_scores(loaded_deliveries(spark, data_dir))
+    scores = feat.match_scores(feat.innings_totals(loaded_deliveries(spark, data_dir)))
     first = scores.filter((F.col("inning") == 1) & F.col("total_runs").isNotNull())
     typed = first.join(loaded_matches(spark, data_dir).select("match_id", "match_type"), "match_id", "inner")
     return profile.approx_innings_quantiles(typed)

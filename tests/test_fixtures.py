@@ -54,7 +54,7 @@ def _deliveries(spark):
 
 
 def test_worked_features(spark):
-    decided = feat.decided_matches(_matches(spark), _deliveries(spark))
+    decided = feat.decided_matches(_matches(spark), feat.innings_totals(_deliveries(spark)))
     got = {r["match_id"]: r for r in feat.match_features(decided).collect()}
     expected = {
         1: (7, 6, 1, 1, None), 2: (4, 2, 0, 0, 0.0), 3: (1, None, 1, 0, 100.0), 5: (6, 6, 0, 1, 66.67),
