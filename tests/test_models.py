@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from crease.operators import models as md
-from crease.operators.svm import fit_linear_svm
+from crease.operators.svm import fit_linear_svm, fit_linear_svms
 from crease.schemas import FEATURES
 
 
@@ -91,3 +92,36 @@ def test_planted_signal_is_learned(spark):
     scored = md.predict(md.fit_logistic(df), df, "LogReg")
     accuracy = scored.filter("actual = pred").count() / scored.count()
     assert accuracy > 0.75
+
+
+def test_models_without_a_fold_equal_fits_on_the_other_rows(spark):
+    df = _rows(spark)[0].withColumn("fold", F.pmod("match_id", F.lit(3)))
+    *without, whole = fit_linear_svms(df, FEATURES, "outcome_label", F.col("fold"), 3)
+    assert np.allclose(whole.weights, fit_linear_svm(df, FEATURES, "outcome_label").weights, atol=1e-6)
+    for k, svm in enumerate(without):
+        alone = fit_linear_svm(df.where(F.col("fold") != k), FEATURES, "outcome_label")
+        assert np.allclose(svm.weights, alone.weights, atol=1e-6)
+
+
+def test_svm_of_one_label_or_no_rows(spark):
+    df = _rows(spark)[0]
+    won = fit_linear_svm(df.where("outcome_label = 1"), FEATURES, "outcome_label")
+    assert not won.weights.any() and won.intercept == 1
+    none = fit_linear_svm(df.where("false"), FEATURES, "outcome_label")
+    assert not none.weights.any() and none.intercept == 0
+
+
+def test_served_model_separates_a_ring_and_forest_and_boosting_find_the_signal(spark):
+    # Made-up points: class 1 inside a circle, class 0 in a ring around it, which no line separates.
+    rng = np.random.default_rng(3)
+    angle, radius = rng.uniform(0, 2 * np.pi, 200), np.r_[rng.uniform(0, 1, 100), rng.uniform(2, 3, 100)]
+    rows = [(i, float(r * np.cos(a)), float(r * np.sin(a)), int(r < 1.5)) for i, (a, r) in enumerate(zip(angle, radius))]
+    ring = spark.createDataFrame(rows, "match_id long, x double, y double, outcome_label int")
+    for fit in (lambda: md.served_pipeline(ring, ["x", "y"], components=32),
+                lambda: md.fit_random_forest(ring, ["x", "y"], trees=10),
+                lambda: md.fit_boosted_trees(ring, ["x", "y"], rounds=5)):
+        found = md.predict(fit(), ring, "ring", ["x", "y"]).collect()
+        assert np.mean([r.pred == r.actual for r in found]) > 0.95
+        assert all(0 <= r.proba <= 1 for r in found)
+        assert (np.mean([r.proba for r in found if r.actual]) > 0.7
+                > 0.3 > np.mean([r.proba for r in found if not r.actual]))
