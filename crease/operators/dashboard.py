@@ -23,6 +23,16 @@ EXPORT_COLUMNS = ["model_name", "sample_id", "match_id", "actual", "actual_label
                   "proba_class1", "proba_class0", "correct", "prob_rank_asc", "prob_rank_desc"]
 
 
+def labelled(scored: DataFrame, *more: str) -> DataFrame:
+    """Scored rows with label names, both class probabilities and whether they are correct."""
+    return scored.select(
+        "model_name", "match_id",
+        F.col("actual").cast("long").alias("actual"), label_name(F.col("actual")).alias("actual_label"),
+        F.col("pred").cast("long").alias("pred"), label_name(F.col("pred")).alias("pred_label"),
+        F.col("proba").alias("proba_class1"), (F.lit(1.0) - F.col("proba")).alias("proba_class0"),
+        (F.col("actual") == F.col("pred")).cast("long").alias("correct"), *more)
+
+
 def prediction_export(scored: DataFrame) -> DataFrame:
     """One row per scored row: sample_id, labels, both class probabilities, correct and two ranks.
 
@@ -40,13 +50,7 @@ def prediction_export(scored: DataFrame) -> DataFrame:
                             "prob_rank_desc")
     ranked = both.unionByName(no_p.withColumn("prob_rank_asc", F.lit(None).cast("long"))
                               .withColumn("prob_rank_desc", F.lit(None).cast("long")))
-    return ranked.select(
-        "model_name", F.col("sample_id").cast("long").alias("sample_id"), "match_id",
-        F.col("actual").cast("long").alias("actual"), label_name(F.col("actual")).alias("actual_label"),
-        F.col("pred").cast("long").alias("pred"), label_name(F.col("pred")).alias("pred_label"),
-        F.col("proba").alias("proba_class1"), (F.lit(1.0) - F.col("proba")).alias("proba_class0"),
-        (F.col("actual") == F.col("pred")).cast("long").alias("correct"),
-        "prob_rank_asc", "prob_rank_desc")
+    return labelled(ranked, "sample_id", "prob_rank_asc", "prob_rank_desc").select(*EXPORT_COLUMNS)
 
 
 def model_export(export: DataFrame, model_name: str, key: str, display_name: str | None) -> DataFrame:
@@ -70,15 +74,15 @@ def combined_export(export: DataFrame, models: list[tuple[str, str, str]] = EXPO
                           "correct", "prob_rank_asc", "prob_rank_desc")
 
 
-def accuracy_by_outcome(export: DataFrame) -> DataFrame:
-    return export.groupBy("model_name", "actual_label").agg(
+def accuracy_by_outcome(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("model_name", "actual_label").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg("correct").alias("accuracy"))
 
 
-def accuracy_by_team(export: DataFrame, features: DataFrame) -> DataFrame:
+def accuracy_by_team(scored: DataFrame, features: DataFrame) -> DataFrame:
     """Accuracy per model and team over the test matches the team played on either side."""
     teams = features.select("match_id", "team1", "team2")
-    rows = export.join(teams, "match_id", "inner").select(
+    rows = scored.join(teams, "match_id", "inner").select(
         "model_name", "correct", F.explode(F.array("team1", "team2")).alias("team"))
     return rows.groupBy("model_name", "team").agg(
         F.count(F.lit(1)).cast("long").alias("n_matches"), F.avg("correct").alias("accuracy"))
@@ -103,10 +107,10 @@ def calibration_bins(scored: DataFrame, bins: int = 10) -> DataFrame:
         F.avg("actual").alias("win_rate"))
 
 
-def kpi_cards(export: DataFrame) -> DataFrame:
+def kpi_cards(rows: DataFrame) -> DataFrame:
     """Card values per model; total_match is the number of correct predictions."""
     a, p = F.col("actual"), F.col("pred")
-    c = export.groupBy("model_name").agg(
+    c = rows.groupBy("model_name").agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"), F.avg("correct").alias("accuracy"),
         F.sum("correct").cast("long").alias("total_match"), F.avg("proba_class1").alias("avg_probability"),
         F.count_if((a == 1) & (p == 1)).alias("tp"), F.count_if((a == 0) & (p == 1)).alias("fp"),

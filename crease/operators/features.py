@@ -81,20 +81,21 @@ def match_winners(decided: DataFrame) -> DataFrame:
     return decided.select("match_id", "date", "team1", "team2", "winner")
 
 
-def head_to_head_pct(winners: DataFrame) -> DataFrame:
-    """(match_id, head_to_head_win_pct) for each decided match.
+def head_to_head_pct(winners: DataFrame, counted: str = "true") -> DataFrame:
+    """(match_id, head_to_head_win_pct) for each row.
 
     The share of strictly earlier meetings of the same unordered pair won by this
     row's team1, rounded half up to 2 decimals; NULL for a first meeting or a NULL
-    date.  Rows with a NULL date are never counted as earlier meetings.
+    date.  Rows with a NULL date, or for which the condition ``counted`` fails, are never counted as
+    earlier meetings.
     """
     pairs = winners.select(
-        "match_id", "date", "team1", "winner",
+        "match_id", "date", "team1", "winner", F.expr(counted).alias("counted"),
         F.least("team1", "team2").alias("team_a"), F.greatest("team1", "team2").alias("team_b"))
     dated = pairs.filter(F.col("date").isNotNull())
     daily = dated.groupBy("team_a", "team_b", "date").agg(
-        F.count(F.lit(1)).alias("day_meetings"),
-        F.count_if(F.col("winner") == F.col("team_a")).alias("day_wins_a"))
+        F.count_if("counted").alias("day_meetings"),
+        F.count_if(F.col("counted") & (F.col("winner") == F.col("team_a"))).alias("day_wins_a"))
     before = Window.partitionBy("team_a", "team_b").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     history = daily.select(
         "team_a", "team_b", "date",

@@ -140,11 +140,12 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.accuracy_by_outcome(prediction_export(spark, data_dir))
+    return dash.accuracy_by_outcome(dash.labelled(scored_test_predictions(spark, data_dir)))
 
 
 def accuracy_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.accuracy_by_team(prediction_export(spark, data_dir), tables.loaded_matches(spark, data_dir))
+    return dash.accuracy_by_team(dash.labelled(scored_test_predictions(spark, data_dir)),
+                                 tables.loaded_matches(spark, data_dir))
 
 
 def probability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.kpi_cards(prediction_export(spark, data_dir))
+    return dash.kpi_cards(dash.labelled(scored_test_predictions(spark, data_dir)))
 
 
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:

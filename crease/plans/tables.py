@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from crease.operators import features as feat
 from crease.operators import load as load_ops
 from crease.operators import profile
+from crease.operators.form import pre_match_features as form_features
+from crease.operators.reconcile import header_mismatches
 from crease.schemas import DEFAULT_CUTOFF, FEATURE_TABLE_COLUMNS, FEATURES
 from crease.session import Workspace, checkpointed
 from crease.sources.tables import read_raw
@@ -91,6 +93,11 @@ def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
 
 
+def reconcile_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the headers copied onto balls disagree with the matches table, and matches in only one of the two."""
+    return header_mismatches(loaded_matches(spark, data_dir), loaded_deliveries(spark, data_dir))
+
+
 def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ops.preview(loaded_matches(spark, data_dir), ["match_id"], 10)
 
@@ -132,6 +139,11 @@ def features_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.match_features(decided(spark, data_dir))
 
 
+def pre_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' form before every match, for forecasts that must not look at the match itself."""
+    return form_features(checkpointed(loaded_matches(spark, data_dir)), decided(spark, data_dir))
+
+
 def chronological_split(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Feature rows with a date, tagged by split; writes a train and a test table."""
     ws = Workspace.for_data(spark, data_dir)

@@ -196,3 +196,46 @@ played AS (SELECT f.match_id, count(e.match_id) AS n,
            GROUP BY f.match_id)
 SELECT match_id, CASE WHEN n = 0 THEN NULL ELSE CAST((20000 * w + n) // (2 * n) AS DOUBLE) / 100 END
        AS venue_win_rate FROM played"""
+
+_SIDE_FORM = """
+{side}_form AS (
+  SELECT m.match_id, count(e.match_id) AS played,
+         100 * CAST(count_if(e.winner = m.{side}) AS DOUBLE) / nullif(count(e.match_id), 0) AS win_pct,
+         avg(CASE WHEN e.team1 = m.{side} THEN e.powerplay_runs END) AS powerplay_avg,
+         avg(CASE WHEN e.team1 = m.{side} THEN e.death_overs_runs END) AS death_avg
+  FROM matches m LEFT JOIN results e ON e.date < m.date AND (e.team1 = m.{side} OR e.team2 = m.{side})
+  GROUP BY m.match_id)"""
+
+PRE_MATCH_FEATURES_SQL = f"""
+WITH {FEATURE_CTES},
+results AS (SELECT f.*, w.winner FROM features f JOIN winners w USING (match_id)),
+{_SIDE_FORM.format(side="team1")},
+{_SIDE_FORM.format(side="team2")},
+meetings AS (
+  SELECT m.match_id, count(e.match_id) AS n, count_if(e.winner = m.team1) AS won
+  FROM matches m LEFT JOIN winners e
+    ON e.date < m.date AND least(e.team1, e.team2) = least(m.team1, m.team2)
+   AND greatest(e.team1, e.team2) = greatest(m.team1, m.team2)
+  GROUP BY m.match_id)
+SELECT m.match_id, m.date, m.team1, m.team2,
+       a.played AS team1_played, a.win_pct AS team1_win_pct,
+       a.powerplay_avg AS team1_powerplay_avg, a.death_avg AS team1_death_avg,
+       b.played AS team2_played, b.win_pct AS team2_win_pct,
+       b.powerplay_avg AS team2_powerplay_avg, b.death_avg AS team2_death_avg,
+       CASE WHEN h.n > 0 THEN CAST((20000 * h.won + h.n) // (2 * h.n) AS DOUBLE) / 100 END AS head_to_head_win_pct,
+       f.outcome_label
+FROM matches m JOIN team1_form a USING (match_id) JOIN team2_form b USING (match_id)
+JOIN meetings h USING (match_id) LEFT JOIN features f USING (match_id)"""
+
+_DIFFERING_HEADER = """
+SELECT b.match_id, '{column}' AS problem, CAST(m.{column} AS VARCHAR) AS header_value,
+       CAST(b.{column} AS VARCHAR) AS ball_value, count(*) AS balls
+FROM balls b JOIN matches m USING (match_id) WHERE m.{column} IS DISTINCT FROM b.{column} GROUP BY ALL"""
+
+RECONCILE_MATCH_HEADERS_SQL = f"WITH {LOADED_CTES}" + " UNION ALL ".join(
+    _DIFFERING_HEADER.format(column=column)
+    for column in ("match_type", "date", "team1", "team2", "venue", "toss_winner", "toss_decision")) + """
+UNION ALL SELECT b.match_id, 'no_header', NULL, NULL, count(*)
+FROM balls b LEFT JOIN matches m USING (match_id) WHERE m.match_id IS NULL GROUP BY b.match_id
+UNION ALL SELECT m.match_id, 'no_balls', NULL, NULL, 0
+FROM matches m WHERE NOT EXISTS (SELECT 1 FROM balls b WHERE b.match_id = m.match_id)"""
