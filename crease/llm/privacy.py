@@ -1,11 +1,11 @@
-"""Personal data in texts, and the terms near it that give it away."""
+"""Personal data in texts, and the terms beside it that give it away."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.text import known_id, original_id
+from crease.llm.text import join_frequent, known_id, original_id
 from crease.session import checkpointed
 
 #: What is searched for, in the order in which spans with the same start are listed.  Matches are as long as they
@@ -18,39 +18,40 @@ PATTERNS = {
 }
 TERM = "term"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])?"
-#: Terms up to which their table is sent to all executors; a larger one is joined by shuffle.
-MOST_SENT = 1_000_000
+_NOT_LETTER = r"[^\p{L}]"
+_SHORTEST_TERM = 3
 
 
-def personal_data(docs: DataFrame, reach: int = 60, min_docs: int = 3, disclosure: float = 0.9,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def personal_data(docs: DataFrame, disclosure: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of e-mail and IP addresses, card and phone numbers, and of terms that reveal them.
 
-    Each address or number is a protected entity.  For every term within ``reach`` characters of one, the corpus
-    tells how much of the entity's information, -log p(entity), is given away by seeing the term: log p(entity |
-    term) / p(entity).  Terms that stand by the entity in at least ``min_docs`` documents and give away at least
-    the share ``disclosure`` are to be generalised there too.
+    Each address or number is a protected entity.  For every term of a text that holds one, the corpus tells how
+    much of the entity's information, -log p(entity), is given away by seeing the term: log p(entity | term) /
+    p(entity).  Terms that give away at least the share ``disclosure`` are to be generalised there too, wherever
+    they stand in the text.  Probabilities are shares of the different texts, so copies of a text count once.
+    Terms are words of at least three letters, whatever their case.
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of ``start``, ``kind`` (position in the
-    patterns; terms come last), ``end`` (characters, exclusive), sorted.  NULL is an empty text.  Rows alike in id
-    and text get the same spans, and all rows without an id count as one document.
+    patterns; terms come last), ``end`` (characters, exclusive), sorted.  NULL is an empty text.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     read = docs.select(known_id(docs, id_col).alias("doc"), F.xxhash64(text).alias("content"), text.alias("text"))
     base = read.select("doc", "content", "text", F.concat(
         *[_spans(F.col("text"), kind, place) for place, kind in enumerate(PATTERNS)]).alias("found"))
-    found = checkpointed(base.select("doc", "content", F.transform("found", lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
-        F.xxhash64(s["kind"], s["value"]).alias("entity"), _around(F.col("text"), s, reach).alias("terms"))).alias("found")))
-    near = (found.select("doc", "content", F.explode("found").alias("span"))
-            .select("doc", "content", "span.entity", F.explode("span.terms").alias("term")).select("doc", "content", "entity", "term.*"))
-    revealing = _revealing(read, near, min_docs, disclosure)
-    terms = (near.join(revealing, ["entity", "word"]).groupBy("doc", "content")
-             .agg(F.collect_set(F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end")).alias("more")))
-    own = F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    return found.join(terms, ["doc", "content"], "left").select(
-        original_id("doc").alias("doc_id"),
-        F.array_sort(F.concat(own, F.coalesce("more", F.filter(own, lambda s: F.lit(False))))).alias("spans"))
+    found = checkpointed(base.select(
+        "doc", "content", F.when(F.size("found") > 0, F.col("text")).alias("text"),
+        F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+        .alias("own"), F.transform("found", lambda s: F.xxhash64(s["kind"], s["value"])).alias("entities")))
+    private = checkpointed(found.where("text IS NOT NULL").drop("doc").dropDuplicates(["content"]))
+    n_texts = found.select("content").distinct().count()
+    terms = (_revealing(read, private, n_texts, disclosure)
+             .groupBy("content").agg(F.collect_set("word").alias("words")))
+    spans = private.join(terms, "content", "left").select("content", F.array_sort(F.when(
+        F.col("words").isNull(), F.col("own")).otherwise(F.concat("own", _places(F.col("text"), F.col("words"), F.col("own")))))
+        .alias("spans"))
+    return (found.where("text IS NULL").select("doc", F.col("own").alias("spans"))
+            .union(join_frequent(found.where("text IS NOT NULL").select("doc", "content"), spans, "content").select("doc", "spans"))
+            .select(original_id("doc").alias("doc_id"), "spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -100,34 +101,49 @@ def _valid(value: Column, kind: str) -> Column:
     return F.lit(True)
 
 
-def _around(text: Column, span: Column, reach: int) -> Column:
-    """Whole words within reach before and after a span, in lower case, with their places."""
-    start = F.greatest(span["start"] - reach, F.lit(0))
-    return F.concat(_terms(F.substring(text, start + 1, span["start"] - start), start, start == 0, F.lit(True)),
-                    _terms(F.substring(text, span["end"] + 1, F.lit(reach)), span["end"], F.lit(True),
-                           span["end"] + reach >= F.length(text)))
-
-
-def _terms(part: Column, start: Column, whole_first: Column, whole_last: Column) -> Column:
-    def placed(words: Column) -> Column:
-        def term(word: Column, i: Column) -> Column:
-            at = start + F.aggregate(F.slice(words, 1, i), F.lit(0), lambda n, w: n + F.length(w) + 1)
-            whole = (whole_first | (i > 0)) & (whole_last | (i < F.size(words) - 1)) & (F.length(word) > 2)
-            return F.when(whole, F.struct(F.lower(word).alias("word"), at.alias("start"), (at + F.length(word)).alias("end")))
-        return F.array_compact(F.transform(words, term))
-    return F.get(F.transform(F.array(F.split(part, r"[^\p{L}]")), placed), 0)
-
-
-def _revealing(read: DataFrame, near: DataFrame, min_docs: int, disclosure: float) -> DataFrame:
-    """``entity`` and ``word`` of the terms that give an entity away."""
-    together = checkpointed(near.groupBy("entity", "word").agg(F.count_distinct("doc").alias("both")).where(F.col("both") >= min_docs))
-    words = together.select("word").distinct()
-    if words.count() <= MOST_SENT:
-        words = F.broadcast(words)
-    spoken = read.select("doc", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]"))).alias("word"))
-    uses = spoken.join(words, "word").groupBy("word").agg(F.count("*").alias("uses"))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc").alias("known"))
-    n_docs = F.lit(float(max(read.count(), 2)))
-    given = F.log(F.col("both") / F.col("uses") * n_docs / F.col("known")) / F.log(n_docs / F.col("known"))
-    return (together.join(uses, "word").join(entities, "entity")
-            .where((F.col("known") < n_docs) & (given >= disclosure)).select("entity", "word"))
+def _words(text: Column) -> Column:
+    """Hashes of the different terms of a text."""
+    long_enough = F.filter(F.split(text, f"{_NOT_LETTER}+"), lambda word: F.length(word) >= _SHORTEST_TERM)
+    return F.array_distinct(F.transform(long_enough, lambda word: F.xxhash64(F.lower(word))))
+
+
+def _places(text: Column, words: Column, own: Column) -> Column:
+    """Spans of the terms with the given hashes, except inside the spans in ``own``."""
+    none = F.array().cast("array<struct<start int, kind int, end int>>")
+
+    def step(so_far: Column, word: Column) -> Column:
+        after = so_far["at"] + F.length(word)
+        span = F.struct(so_far["at"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), after.alias("end"))
+        listed = (F.length(word) >= _SHORTEST_TERM) & F.array_contains(words, F.xxhash64(F.lower(word)))
+        return F.struct((after + 1).alias("at"), F.when(listed, F.array_append(so_far["spans"], span))
+                        .otherwise(so_far["spans"]).alias("spans"))
+
+    walked = F.aggregate(F.split(text, _NOT_LETTER), F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
+                         lambda so_far: so_far["spans"])
+    return F.filter(walked, lambda term: ~F.exists(
+        own, lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])))
+
+
+def _revealing(read: DataFrame, private: DataFrame, n_texts: int, disclosure: float) -> DataFrame:
+    """``content`` and ``word`` (hash) of the terms that give away an entity in the same text.
+
+    Entities that occur in the same texts are given away by the same terms, so they are looked at as one group.
+    """
+    def given(both: Column) -> Column:
+        n = F.lit(float(max(n_texts, 2)))
+        return F.log(both / F.col("uses") * n / F.col("known")) / F.log(n / F.col("known"))
+
+    holders = private.select("content", F.explode("entities").alias("entity")).distinct()
+    known = (holders.groupBy("entity").agg(F.count("*").alias("known"), F.bit_xor("content").alias("group"))
+             .where(F.col("known") < n_texts))
+    groups = checkpointed(join_frequent(holders, known, "entity").select("content", "group", "known").distinct())
+    most_known = F.lit(groups.agg(F.max("known")).first()[0] or 1)
+    # A term stands by an entity in no more texts than hold either, which rules out most terms before pairs are made.
+    uses = (read.select("content", "text").dropDuplicates(["content"]).select(F.explode(_words(F.col("text"))).alias("word"))
+            .groupBy("word").agg(F.count("*").alias("uses")).withColumn("known", most_known)
+            .where(given(F.least("uses", "known")) >= disclosure).drop("known"))
+    spoken = join_frequent(private.select("content", F.explode(_words(F.col("text"))).alias("word")), uses, "word")
+    pairs = checkpointed(spoken.join(groups, "content").where(given(F.least("uses", "known")) >= disclosure))
+    revealing = (pairs.groupBy("group", "word", "uses", "known").agg(F.count("*").alias("both"))
+                 .where(given(F.col("both")) >= disclosure).select("group", "word"))
+    return join_frequent(pairs, revealing, "group", "word").select("content", "word").distinct()

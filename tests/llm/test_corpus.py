@@ -171,6 +171,20 @@ def test_personal_data_and_revealing_terms(spark):
     assert re.search(r"\[term\] .*\[email\], ", clean.where("doc_id = 0").first()["t"])
 
 
+def test_terms_reveal_an_address_that_occurs_once(spark):
+    # An invented person and address.
+    text = f"Zorblatt wrote this. {prose(100, 1)} Ask zorblatt@mail.example or ZORBLATT."
+    texts = [(0, text), (1, text), (2, text)] + [(i, prose(200, i)) for i in range(3, 60)]
+    found = personal_data(spark.createDataFrame(texts, "doc_id long, text string"))
+    spans = {r["doc_id"]: r["s"].split(",") for r in found.select("doc_id", span_list(F.col("spans")).alias("s")).collect()}
+    last, address = text.index("ZORBLATT"), text.index("zorblatt@")
+    assert spans[0] == spans[1] == spans[2] and spans[3] == [""] and len(spans) == 60
+    assert {"term:0:8", f"term:{last}:{last + 8}", f"email:{address}:{address + 21}"} <= set(spans[0])
+    assert sum(span.startswith("term") for span in spans[0]) == 5  # also "wrote", "this" and "Ask", but no common word
+    alone = personal_data(spark.createDataFrame(texts[:1], "doc_id long, text string")).first()
+    assert len(alone["spans"]) == 1
+
+
 def test_edited_token_counts_equal_a_full_count():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         pieces = _pieces(file.read())
