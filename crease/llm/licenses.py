@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Known licence sentences by identifier, as licences and notices print them.
@@ -53,25 +54,33 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
 ]
 
+#: Where a sentence may begin or end: a line end, or white space after a stop, with the line end that follows it.
+_CUT = r"[.:;](?:[\x20\x09\x0B-\x0D]+\n?|\n)|\n"
+
 
 def license_notices(docs: DataFrame, sentences: dict[str, str] | None = None,
                     rules: list[tuple[str, list[str]]] | None = None,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences whose notices a document prints.
 
-    A text is cut at blank lines, and at line ends or white space after ``.``, ``:`` or ``;``, and at the ends of
-    lines that are known sentences by themselves.  Sentences are compared in lower case by their letters and
-    digits, and the known ones form a sequence of identifiers.  A rule applies where its identifiers follow each
-    other in that sequence; where two rules start at the same one, the longer applies.
+    Sentences are compared in lower case by their letters and digits.  A known one may be wrapped over the lines of
+    a paragraph.  It begins and ends at a line end, or at white space after ``.``, ``:`` or ``;``; where several
+    begin, the longest counts.  The known sentences form a sequence of identifiers.  A rule applies where its
+    identifiers follow each other in that sequence; where two rules start at the same one, the longer applies.
 
     Returns one row per input row: ``doc_id``, ``licenses`` (sorted, each once) and ``sentence_ids`` (in text
     order).  Both are empty for a text without a notice and for NULL.
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
-    known = F.create_map(*[part for name, text in sentences.items() for part in (_plain(F.lit(text)), F.lit(name))])
-    pieces = F.split(F.coalesce(docs[text_col], F.lit("")), r"(?<=[.:;])[\x20\x09-\x0D]+|\n")
-    found = docs.select(docs[id_col].alias("doc_id"), F.filter(
-        F.transform(pieces, lambda piece: known[_plain(piece)]), lambda name: name.isNotNull()).alias("sentence_ids"))
+    names = {_plain(text): name for name, text in sentences.items()}
+    known = F.create_map(*[F.lit(part) for pair in names.items() for part in pair])
+    # Each cut becomes a line end between two spaces, so that a blank line is two of them.
+    cut = F.regexp_replace(F.concat(F.lit("\n"), F.lower(F.coalesce(docs[text_col], F.lit(""))), F.lit("\n")), _CUT, " \n ")
+    words = F.regexp_replace(cut, r"[^\p{L}\p{N}\n]+", " ")
+    wrapped = "|".join(plain.replace(" ", r"(?: \n)? ") for plain in sorted(names, key=len, reverse=True))
+    printed = F.regexp_extract_all(words, F.lit(rf"(?<=\n )(?:{wrapped})(?= \n)"), F.lit(0))
+    found = docs.select(docs[id_col].alias("doc_id"), F.transform(
+        printed, lambda sentence: known[F.replace(sentence, F.lit("\n "), F.lit(""))]).alias("sentence_ids"))
     left, licenses = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" ")), []
     for name, ids in sorted(rules, key=lambda rule: -len(rule[1])):
         notice = F.lit(" " + "  ".join(ids) + " ")
@@ -81,5 +90,5 @@ def license_notices(docs: DataFrame, sentences: dict[str, str] | None = None,
                         "sentence_ids")
 
 
-def _plain(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _plain(sentence: str) -> str:
+    return regex.sub(r"[^\p{L}\p{N}]+", " ", sentence.lower()).strip()

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from crease.llm.components import connected_components
 from crease.llm.decontamination import benchmark_matches
 from crease.llm.fingerprints import fingerprints, likeness, minus, plus
 from crease.llm.language import fit_language_model, language_of
-from crease.llm.licenses import SENTENCES, license_notices
+from crease.llm.licenses import RULES, SENTENCES, license_notices
 from crease.llm.lines import drop_repeated_lines
 from crease.llm.mixing import mix_sources, weights_in_turn
 from crease.llm.passages import COVERS, drop_repeated_passages
@@ -156,6 +157,24 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert {r["doc_id"]: r["licenses"] for r in found} == {1: ["MIT"], 2: [], 3: ["MIT"], 4: []}
 
 
+def test_license_notices_are_found_wrapped_and_on_one_line(spark):
+    want, texts = [], []
+    for name, ids in RULES:
+        lines = [SENTENCES[i] for i in ids]
+        for width in (20, 72, 10000):
+            wrapped = "\n\n".join("\n".join(textwrap.wrap(line, width, initial_indent=" * ", subsequent_indent=" * ",
+                                                         break_long_words=False, break_on_hyphens=False)) for line in lines)
+            texts += [f"Some title\n{wrapped}\nimport this", f"Some title.\r\n\r\n{wrapped}\n\nMore"]
+            want += [([name], ids)] * 2
+        texts.append("Some title. " + " ".join(lines) + "\nimport this")
+        want.append(([name], ids))
+    texts += ["SPDX-License-Identifier: MIT OR Zlib", "This is not Licensed under CC BY 4.0.", "Licensed under\n\nCC BY 4.0.",
+              "SPDX-License-Identifier:\n\nMIT"]
+    want += [([], [])] * 4
+    found = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r["licenses"], r["sentence_ids"]) for r in sorted(found)] == want
+
+
 def test_personal_data_and_revealing_terms(spark):
     # Invented people, addresses and numbers.
     texts = [(i, f"{prose(20, i)} écrit: Zorblatt uses z@mail.example, {prose(20, i + 50)}") for i in range(4)]
