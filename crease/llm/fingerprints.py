@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.votes import PACKS, bit_counts, counter
+from crease.llm.votes import BITS, bit_counts
 
 #: A passage ends at a line end, or at white space after the end of a sentence.
 PASSAGE_END = r"\n|(?<=[.!?|])[\x20\x09-\x0D]+"
@@ -21,7 +21,7 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace the column ``text_col`` by ``fingerprint``, an array of longs; other columns and all rows stay.
 
     Its entries are the number of passages, four sums of 32-bit hashes, which tell different texts apart, and
-    21 packs of bit counts, which :func:`likeness` compares.  A NULL, empty or blank text has no passages and
+    63 bit counts, which :func:`likeness` compares.  A NULL, empty or blank text has no passages and
     an all-zero fingerprint.
     """
     others = [c for c in texts.columns if c not in (text_col, "fingerprint")]
@@ -36,7 +36,7 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     halves = [F.sum(F.col("one") * half).alias(f"sum{i}") for i, half in enumerate(
         part for h in ("a", "b") for part in (F.col(h).bitwiseAND(F.lit(_HALF)), F.shiftrightunsigned(h, 32)))]
     sums = rows.groupBy("row", "others").agg(F.sum("one").alias("n"), *halves, *bit_counts(F.col("c") * F.col("one")))
-    fields = ["n", *[f"sum{i}" for i in range(4)], *[f"pack{i}" for i in range(PACKS)]]
+    fields = ["n", *[f"sum{i}" for i in range(4)], *[f"bit{i}" for i in range(BITS)]]
     return sums.select(*[F.col("others")[c].alias(c) for c in others], F.array(*fields).alias("fingerprint"))
 
 
@@ -63,11 +63,10 @@ def likeness(one: Column, other: Column) -> Column:
     """
     n, m = F.get(one, 0), F.get(other, 0)
 
-    def squared(a: Column, b: Column, place: int) -> Column:
-        difference = 2 * (counter(a, place) - counter(b, place)) - (n - m)
+    def squared(a: Column, b: Column) -> Column:
+        difference = (2 * (a - b) - (n - m)).cast("double")
         return difference * difference
 
-    packs = F.zip_with(F.slice(one, 6, PACKS), F.slice(other, 6, PACKS),
-                       lambda a, b: sum((squared(a, b, place) for place in (1, 2)), squared(a, b, 0)))
-    differing = F.aggregate(packs, F.lit(0).cast("long"), lambda total, x: total + x) / F.lit(3.0 * PACKS)
+    squares = F.zip_with(F.slice(one, 6, BITS), F.slice(other, 6, BITS), squared)
+    differing = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x) / BITS
     return F.when(n + m == 0, F.lit(1.0)).otherwise(F.greatest(F.lit(0.0), 1 - differing / (n + m)))

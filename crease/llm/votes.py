@@ -1,4 +1,4 @@
-"""Counts of set hash bits with plain SQL functions, three 21-bit counters to a long."""
+"""Counts of set hash bits with plain SQL functions, a long to each bit."""
 
 from __future__ import annotations
 
@@ -7,25 +7,15 @@ from pyspark.sql import functions as F
 
 #: Bits counted of each hash.
 BITS = 63
-PACKS = 21
 
 
 def bit_counts(hashed: Column) -> list[Column]:
-    """Aggregates ``pack0`` to ``pack20``; pack i counts the rows with bits i, i + 21 and i + 42 of a hash set.
-
-    A group may have up to two million rows.
-    """
-    ones = F.lit(1 | 1 << PACKS | 1 << 2 * PACKS)
-    return [F.sum(F.shiftrightunsigned(hashed, i).bitwiseAND(ones)).alias(f"pack{i}") for i in range(PACKS)]
-
-
-def counter(pack: Column, place: int) -> Column:
-    """One of the three counters of a pack."""
-    return F.shiftrightunsigned(pack, place * PACKS).bitwiseAND(F.lit((1 << PACKS) - 1).cast("long"))
+    """Aggregates ``bit0`` to ``bit62``: the number of rows with that bit of a hash set."""
+    return [F.sum(F.getbit(hashed, F.lit(i))).alias(f"bit{i}") for i in range(BITS)]
 
 
 def majority(n_rows: Column) -> Column:
-    """The SimHash of a group with the packs above: the bits that more than half its rows have set."""
-    bits = [F.when(2 * counter(F.col(f"pack{i}"), place) > n_rows, F.lit(1 << i + place * PACKS).cast("long"))
-            .otherwise(F.lit(0).cast("long")) for place in range(3) for i in range(PACKS)]
+    """The SimHash of a group with the counts above: the bits that more than half its rows have set."""
+    bits = [F.when(2 * F.col(f"bit{i}") > n_rows, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
+            for i in range(BITS)]
     return sum(bits[1:], bits[0])

@@ -139,6 +139,15 @@ def test_fingerprints_add_up_and_compare(spark):
     assert all(one[:4]) and one[4] == 1 and one[7] == 1 and one[6] < 0.4 < one[5] < 0.9
 
 
+def test_fingerprints_of_millions_of_equal_lines(spark):
+    n = 2_200_000
+    texts = spark.range(1).select(F.explode(F.array(F.repeat(F.lit("a\n"), F.lit(n)), F.repeat(F.lit("a\n"), F.lit(n // 2)))).alias("text"))
+    whole, half = sorted((r["fingerprint"] for r in fingerprints(texts).collect()), reverse=True)
+    assert whole[0] == n and whole == [2 * x for x in half] and set(whole[5:]) == {0, n}
+    whole, half, none = (F.array(*[F.lit(x).cast("long") for x in f]) for f in (whole, half, [0] * len(half)))
+    assert spark.range(1).select(likeness(whole, whole), likeness(whole, none), likeness(whole, half)).first()[:] == (1, 0, 0)
+
+
 def test_benchmark_items_are_found_and_clean_texts_left(spark):
     items = [(i, prose(35, 1000 + i)) for i in range(5)]
     near = " ".join(items[1][1].split()[1:])  # lacks the first word
