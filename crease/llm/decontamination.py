@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.text import known_id, once, original_id
-from crease.llm.votes import BITS, bit_counts, majority
 from crease.session import checkpointed
 
 #: Item shingles, 16 bytes each, up to which their table is sent to all executors; a larger one is joined by shuffle.
@@ -14,16 +13,15 @@ MOST_SENT = 1_000_000
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5, similarity: float = 0.8,
-                      max_bits: int = 11, id_col: str = "doc_id", text_col: str = "text",
+                      id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Where documents hold benchmark items, word for word or nearly.
 
-    Windows as long as an item are placed where a document shares a word shingle with one, since a match
-    shares most of them.  Windows and items get 63-bit SimHash fingerprints of their words.  Split into
-    ``max_bits + 1`` blocks, fingerprints within ``max_bits`` bits agree in at least one, which finds all such
-    pairs.  Those count whose shingles, weighted by how often they occur, have a Jaccard similarity of at
-    least ``similarity``.  Words are runs of letters and digits in lower case; a text with fewer than a shingle
-    is one shingle.
+    Windows as long as an item are placed where a document shares a word shingle with it.  Those count whose
+    shingles, weighted by how often they occur, have a Jaccard similarity of at least ``similarity`` with the
+    item's.  Such a window shares at least that part of the item's shingles, so documents that share fewer are
+    left out before windows are compared.  Words are runs of letters and digits in lower case; a text with fewer
+    than a shingle is one shingle.
 
     Returns the best window of each matching pair: ``doc_id``, ``item_id``, ``start`` (word, from 0),
     ``n_words``, ``similarity`` and ``content`` (hash of the document's text).  NULL and wordless texts match
@@ -33,28 +31,29 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
                          .where(F.size("words") > 0).withColumn("shingles", _shingles(F.col("words"), shingle_words)))
     texts = docs.select(known_id(docs, id_col).alias("doc"), F.xxhash64(docs[text_col]).alias("content"),
                         docs[text_col].alias("text"))
-    places = known.select(F.size("words").alias("n_words"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    places = known.select("item", F.size("words").alias("n_words"), F.size("shingles").alias("n_shingles"),
+                          F.posexplode("shingles").alias("offset", "shingle"))
     if places.count() <= MOST_SENT:
         places = F.broadcast(places)
     windows = (texts.select("doc", "content", F.posexplode(_shingles(_words(F.col("text")), shingle_words)).alias("at", "shingle"))
-               .join(places, "shingle")
-               .select("doc", "content", F.struct(F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n_words")
-                       .alias("window"))
-               .groupBy("doc", "content").agg(F.collect_set("window").alias("windows")))
+               .join(places, "shingle").groupBy("doc", "content", "item", "n_words", "n_shingles")
+               .agg(F.collect_set("at").alias("shared"), F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("starts"))
+               .where(F.size("shared") / F.col("n_shingles") >= similarity)
+               .groupBy("doc", "content").agg(F.collect_list(F.struct("item", "n_words", "starts")).alias("windows")))
     placed = checkpointed(
         texts.join(windows.hint("shuffle_hash"), ["doc", "content"])
         .select("doc", "content", _words(F.col("text")).alias("all"), "windows")
-        .select("doc", "content", F.explode(F.transform("windows", lambda w: F.struct(
-            w["start"].alias("start"), F.slice("all", w["start"] + 1, w["n_words"]).alias("words")))).alias("window"))
-        .select("doc", "content", "window.*").where(F.size("words") > 0))
-    contents = placed.select("words").distinct()
-    near = _near(_printed(contents, "words"), _printed(known.select("item", "words"), "item", "words"), max_bits)
+        .select("doc", "content", "all", F.inline("windows"))
+        .select("doc", "content", "item", F.explode(F.transform("starts", lambda start: F.struct(
+            start.alias("start"), F.slice("all", start + 1, F.col("n_words")).alias("words")))).alias("window"))
+        .select("doc", "content", "item", "window.*").where(F.size("words") > 0))
+    near = placed.select("words", "item").distinct()
     window_shingles = _shingles(F.col("words"), shingle_words)
     alike = (near.join(known.select("item", "shingles"), "item")
              .withColumn("similarity", _weighted_jaccard(window_shingles, F.col("shingles")))
              .where(F.col("similarity") >= similarity).select("words", "item", "similarity"))
     best = F.max_by(F.struct("start", F.size("words").alias("n_words")), F.struct("similarity", -F.col("start")))
-    return (placed.join(alike, "words").groupBy("doc", "content", "item").agg(best.alias("best"), F.max("similarity").alias("similarity"))
+    return (placed.join(alike, ["words", "item"]).groupBy("doc", "content", "item").agg(best.alias("best"), F.max("similarity").alias("similarity"))
             .select(original_id("doc").alias("doc_id"), F.col("item").alias("item_id"), "best.*", "similarity", "content"))
 
 
@@ -71,25 +70,6 @@ def _shingles(words: Column, length: int) -> Column:
     return once(words, hashes)
 
 
-def _printed(texts: DataFrame, *keys: str) -> DataFrame:
-    """Add ``print``, the SimHash of the column ``words``, to the key columns."""
-    votes = texts.select(*keys, F.explode("words").alias("word"))
-    return (votes.groupBy(*keys).agg(F.count("*").alias("n"), *bit_counts(F.xxhash64("word")))
-            .select(*keys, majority(F.col("n")).alias("print")))
-
-
-def _near(windows: DataFrame, items: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs of ``words`` and ``item`` whose fingerprints differ in at most ``max_bits`` bits."""
-    cuts = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
-    blocks = F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("print", low)
-                                .bitwiseAND(F.lit((1 << high - low) - 1).cast("long")).alias("bits"))
-                       for i, (low, high) in enumerate(zip(cuts, cuts[1:]))])
-    index = items.select("item", F.col("print").alias("item_print"), F.explode(blocks).alias("key"))
-    close = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= max_bits
-    return (windows.select("words", "print", F.explode(blocks).alias("key")).join(index, "key").where(close)
-            .select("words", "item").distinct())
-
-
 def _weighted_jaccard(one: Column, other: Column) -> Column:
     def times(shingles: Column, shingle: Column) -> Column:
         return F.size(F.filter(shingles, lambda x: x == shingle))

@@ -12,10 +12,3 @@ BITS = 63
 def bit_counts(hashed: Column) -> list[Column]:
     """Aggregates ``bit0`` to ``bit62``: the number of rows with that bit of a hash set."""
     return [F.sum(F.getbit(hashed, F.lit(i))).alias(f"bit{i}") for i in range(BITS)]
-
-
-def majority(n_rows: Column) -> Column:
-    """The SimHash of a group with the counts above: the bits that more than half its rows have set."""
-    bits = [F.when(2 * F.col(f"bit{i}") > n_rows, F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long"))
-            for i in range(BITS)]
-    return sum(bits[1:], bits[0])

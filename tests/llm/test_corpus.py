@@ -159,6 +159,19 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert [(r["start"], r["similarity"]) for r in found if r["doc_id"] == 1] == [(50, 1.0)]
 
 
+def test_every_edited_item_within_the_similarity_is_found(spark):
+    items = [(i, prose(20 + i % 50, 3000 + i)) for i in range(300)]
+    texts = []
+    for i, text in items:
+        words = text.split()
+        changed = (len(words) - 4) // 9  # n of m shingles changed leave a similarity of (m - n) / (m + n)
+        texts.append((i, " ".join([*words[:-changed], *[f"foreign{i}x{j}" for j in range(changed)]]) + " " + prose(30, 5000 + i)))
+    found = benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i, _ in items}
+    assert min(r["similarity"] for r in found) == 0.8
+
+
 def test_license_rules_need_their_sentences_in_order(spark):
     grant, condition = SENTENCES["mit-grant"], SENTENCES["mit-condition"]
     texts = [(1, f"x\n{grant}\n\n{condition}"), (2, f"{condition}\n{grant}"), (3, "Released under the mit license"), (4, None)]
