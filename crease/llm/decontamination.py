@@ -20,8 +20,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     Windows as long as an item are placed where a document shares a word shingle with it.  Those count whose
     shingles, weighted by how often they occur, have a Jaccard similarity of at least ``similarity`` with the
     item's.  Such a window shares at least that part of the item's shingles, so documents that share fewer are
-    left out before windows are compared.  Words are runs of letters and digits in lower case; a text with fewer
-    than a shingle is one shingle.
+    left out before windows are compared.  Words are runs of letters and digits in lower case; an item with fewer
+    than a shingle is one shingle, and is found wherever all its words follow each other.
 
     Returns the best window of each matching pair: ``doc_id``, ``item_id``, ``start`` (word, from 0),
     ``n_words``, ``similarity`` and ``content`` (hash of the document's text).  NULL and wordless texts match
@@ -35,7 +35,10 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
                           F.posexplode("shingles").alias("offset", "shingle"))
     if places.count() <= MOST_SENT:
         places = F.broadcast(places)
-    windows = (texts.select("doc", "content", F.posexplode(_shingles(_words(F.col("text")), shingle_words)).alias("at", "shingle"))
+    short = known.where(F.size("words") < shingle_words).select(F.size("words").alias("n")).distinct().collect()
+    windows = (texts.select("doc", "content", _words(F.col("text")).alias("words"))
+               .select("doc", "content", "words", F.explode(F.array(*[F.lit(n) for n in (shingle_words, *[r["n"] for r in short])])).alias("n"))
+               .select("doc", "content", F.posexplode(_shingles(F.col("words"), F.col("n"))).alias("at", "shingle"))
                .join(places, "shingle").groupBy("doc", "content", "item", "n_words", "n_shingles")
                .agg(F.collect_set("at").alias("shared"), F.collect_set(F.greatest(F.col("at") - F.col("offset"), F.lit(0))).alias("starts"))
                .where(F.size("shared") / F.col("n_shingles") >= similarity)
@@ -61,7 +64,7 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _shingles(words: Column, length: int) -> Column:
+def _shingles(words: Column, length: int | Column) -> Column:
     """Hashes of all runs of ``length`` words, or of all words if they are fewer; NULL without words."""
     def hashes(all_words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - length + 1, F.lit(1)))

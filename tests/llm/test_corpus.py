@@ -159,6 +159,16 @@ def test_benchmark_items_are_found_and_clean_texts_left(spark):
     assert [(r["start"], r["similarity"]) for r in found if r["doc_id"] == 1] == [(50, 1.0)]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_texts(spark):
+    items = [(1, "Quite short"), (2, "One two, three four!"), (3, "single"), (4, "five words make a shingle")]
+    texts = [(1, f"{prose(9, 1)} quite short {prose(9, 2)}"), (2, "Zero one two three four five"), (3, "short quite"),
+             (4, "a single one"), (5, "Here five words make a shingle."), (6, "one two three")]
+    found = benchmark_matches(spark.createDataFrame(texts, "doc_id long, text string"),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["start"], r["n_words"]) for r in found} == {
+        (1, 1, 9, 2), (2, 2, 1, 4), (4, 3, 1, 1), (5, 4, 1, 5)}
+
+
 def test_every_edited_item_within_the_similarity_is_found(spark):
     items = [(i, prose(20 + i % 50, 3000 + i)) for i in range(300)]
     texts = []
