@@ -71,9 +71,9 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
         raise ValueError("no labelled documents to learn languages from")
-    picked = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(
-        F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1_000_000 * docs_per_language // n)]),
-        F.col("lang"))
+    # The share of a language's documents is that of all 64-bit hashes which lie up to its limit.
+    limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, (min(docs_per_language, n) << 64) // n - (1 << 63) - 1)]
+    picked = F.xxhash64("text") <= F.element_at(F.create_map(*limits), F.col("lang"))
     sequences = F.arrow_udf(_sequences, "array<struct<bytes: bigint, count: bigint>>")
     counts = (labelled.where(picked).select("lang", F.explode(sequences("text")).alias("seen"))
               .groupBy("lang", "seen.bytes").agg(F.sum("seen.count").alias("count")))

@@ -128,6 +128,14 @@ def test_languages_are_told_apart(spark):
     assert [r["f"]["lang"] for r in odd.collect()] == ["und"] * 3
 
 
+def test_a_language_with_very_many_documents_is_learned(spark):
+    many = spark.range(3_000_000).select(F.concat(F.lit("bada fede "), F.col("id").cast("string")).alias("text"), F.lit("aa").alias("lang"))
+    few = spark.createDataFrame([("dabe afed deab", "bb")], "text string, lang string")
+    model = fit_language_model(many.union(few), docs_per_language=2)
+    found = few.select(language_of(F.lit("bada fede"), model).alias("f")).first()
+    assert found["f"]["lang"] == "aa" and found["f"]["score"] > 0.9
+
+
 def test_fingerprints_add_up_and_compare(spark):
     parts = [prose(8, i) for i in range(40)]
     texts = ["\n".join(parts), "\n".join(reversed(parts)), "\n".join(parts[:20]), "\n".join(parts[20:]), None, " "]
