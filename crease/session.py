@@ -69,6 +69,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to Parquet files in the shared folder and read from there.
+
+    For loops that join a table with itself again and again: Spark reads the size of files, but takes a
+    checkpoint for as large as its plan was estimated, and such estimates grow with every join until planning stalls.
+    """
+    folder = f"{shared_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A folder of Parquet tables, CSV exports and saved models written by the jobs."""
