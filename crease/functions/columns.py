@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from crease.schemas import LABEL_NAMES
 
-# A decimal number written as text: optional sign, digits with an optional fraction,
-# optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A decimal number written as text: optional sign, at least one digit, at most one point
+# before, between or after the digits, optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def pct_half_up(wins: Column, total: Column) -> Column:
@@ -44,7 +44,7 @@ def probability_decimal(probability: Column) -> Column:
 def numeric_text_to_double(text: Column) -> Column:
     """The value of a decimal number written as text, surrounding white space ignored, else NULL.
 
-    'abc', 'true' and 'NaN' give NULL; '4.5' and ' 7 ' convert.
+    'abc', 'true', 'NaN' and '.' give NULL; '4.5', '5.', '.5' and ' 7 ' convert.
     """
     stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
     return F.when(stripped.rlike(DECIMAL_TEXT), stripped.try_cast("double"))

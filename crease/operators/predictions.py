@@ -78,8 +78,8 @@ def merge_predictions(uploads: DataFrame, stored: DataFrame | None = None) -> Me
 def upload_checks(uploads: DataFrame) -> DataFrame:
     """Per upload: file facts and the first failing check that needs only its own rows.
 
-    Checks, in order: a NULL match_id, a label other than 0 or 1, a key twice in
-    the file (identical lines included).
+    Checks, in order: a NULL match_id, a label other than 0 or 1, a NULL model
+    name, a key twice in the file (identical lines included).
     """
     keyed = F.when(F.col("match_id").isNotNull(), F.struct(*KEY))
     return uploads.groupBy("upload_id").agg(
@@ -88,11 +88,13 @@ def upload_checks(uploads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_if(F.col("match_id").isNull()).alias("null_ids"),
         F.count_if(~F.coalesce(F.col("predicted_label").isin(0, 1), F.lit(False))).alias("bad_labels"),
+        F.count_if(F.col("model_name").isNull()).alias("null_names"),
         F.count_distinct(keyed).alias("distinct_keys"),
     ).withColumn("reason", F.when(F.col("null_ids") > 0, F.lit("match_id_null"))
                  .when(F.col("bad_labels") > 0, F.lit("label_not_binary"))
+                 .when(F.col("null_names") > 0, F.lit("model_name_null"))
                  .when(F.col("distinct_keys") < F.col("n_rows"), F.lit("repeated_key"))
-                 ).drop("null_ids", "bad_labels", "distinct_keys")
+                 ).drop("null_ids", "bad_labels", "null_names", "distinct_keys")
 
 
 def resolve_file_loads(uploads: DataFrame, stored_keys: DataFrame | None = None,

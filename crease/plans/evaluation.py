@@ -13,6 +13,7 @@ from crease.operators import predictions as pred
 from crease.plans import tables
 from crease.schemas import DEFAULT_CUTOFF
 from crease.session import Workspace, checkpointed
+from crease.sources.csv_files import write_csv
 from crease.sources.tables import read_raw
 
 
@@ -131,11 +132,9 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     export = ws.replace(prediction_export(spark, data_dir), "prediction_export")
     files = dash.EXPORT_MODELS + [("SVM", "svm", None)]
     for model_name, key, display in files:
-        (dash.model_export(export, model_name, key, display).coalesce(1).write.mode("overwrite")
-         .csv(ws.path(f"exports/{key}_predictions"), header=True, quoteAll=False, escape='"'))
+        write_csv(dash.model_export(export, model_name, key, display), ws.new_version(f"exports/{key}_predictions"))
     combined = dash.combined_export(export)
-    combined.coalesce(1).write.mode("overwrite").csv(ws.path("exports/combined_predictions"), header=True,
-                                                     escape='"')
+    write_csv(combined, ws.new_version("exports/combined_predictions"))
     return combined
 
 

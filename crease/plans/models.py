@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from crease.functions.columns import probability_decimal
 from crease.operators import evaluate as ev
 from crease.operators import models as md
-from crease.operators.scoring import default_contract
+from crease.operators.scoring import FeatureContract, derive_contract
 from crease.plans import preparation, tables
 from crease.plans.scoring import SERVED_MODEL_NAME, SavedModel
 from crease.session import Workspace, checkpointed
+from crease.sources.csv_files import write_csv
 
 
 def _split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -25,24 +26,36 @@ def _terms(spark: SparkSession, terms: list[tuple[str, float]]) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the L2 logistic model on complete training rows, save it, return (term, coefficient)."""
-    ws = Workspace.for_data(spark, data_dir)
+    return _terms(spark, md.logistic_terms(_fitted_logistic(spark, data_dir)))
+
+
+def _fitted_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
     model = md.fit_logistic(_split(spark, data_dir, "train"))
-    model.write().overwrite().save(ws.path("models/logistic"))
-    return _terms(spark, md.logistic_terms(model))
+    model.save(Workspace.for_data(spark, data_dir).new_version("models/logistic"))
+    return model
 
 
-def _saved_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
-    ws = Workspace.for_data(spark, data_dir)
-    if not ws.has_file(ws.path("models/logistic/metadata/_SUCCESS")):
-        fit_logistic(spark, data_dir)
-    return PipelineModel.load(ws.path("models/logistic"))
+def feature_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, types and template values of the model's features, derived from the training rows and stored.
+
+    A template request is stored beside them.  Test rows have no part in it.
+    """
+    contract = _derived_contract(spark, data_dir)
+    folder = Workspace.for_data(spark, data_dir).new_version("feature_contract")
+    contract.save(spark, f"{folder}/contract")
+    spark.createDataFrame([(contract.template_request(),)], "value string").coalesce(1).write.text(f"{folder}/template_request")
+    return spark.createDataFrame(contract.rows(), "position int, name string, dtype string, is_numeric boolean, template_value string")
+
+
+def _derived_contract(spark: SparkSession, data_dir: str) -> FeatureContract:
+    return derive_contract(tables.split_rows(spark, data_dir).filter(F.col("split") == "train"), SERVED_MODEL_NAME)
 
 
 def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the exact hinge-loss SVM on complete training rows, save its scorer, return its terms."""
     ws = Workspace.for_data(spark, data_dir)
     svm = md.fit_svm(_split(spark, data_dir, "train"))
-    md.linear_scorer(svm).write().overwrite().save(ws.path("models/linear_svm"))
+    md.linear_scorer(svm).save(ws.new_version("models/linear_svm"))
     return _terms(spark, md.svm_terms(svm))
 
 
@@ -50,7 +63,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the 100-tree forest (seed 42), save it, return (feature, importance)."""
     ws = Workspace.for_data(spark, data_dir)
     model = md.fit_random_forest(_split(spark, data_dir, "train"))
-    model.write().overwrite().save(ws.path("models/random_forest"))
+    model.save(ws.new_version("models/random_forest"))
     return spark.createDataFrame(md.tree_importances(model), "feature string, importance double")
 
 
@@ -58,7 +71,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on log loss (seed 42), save them, return (feature, importance)."""
     ws = Workspace.for_data(spark, data_dir)
     model = md.fit_boosted_trees(_split(spark, data_dir, "train"))
-    model.write().overwrite().save(ws.path("models/boosted_trees"))
+    model.save(ws.new_version("models/boosted_trees"))
     return spark.createDataFrame(md.tree_importances(model), "feature string, importance double")
 
 
@@ -74,14 +87,14 @@ def calibrate_svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_test_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict complete test matches with the saved logistic model (fitted first if absent)."""
-    model = _saved_logistic(spark, data_dir)
+    """Predict complete test matches with the logistic model."""
+    model = _fitted_logistic(spark, data_dir)
     return md.predict(model, _split(spark, data_dir, "test"), md.MODEL_NAMES["log"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|coefficient| x training population deviation per feature of the logistic model."""
-    model = _saved_logistic(spark, data_dir)
+    model = _fitted_logistic(spark, data_dir)
     return md.linear_importance(md.logistic_terms(model), _split(spark, data_dir, "train"))
 
 
@@ -95,7 +108,7 @@ def prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
         probability_decimal(F.col("proba")).alias("predicted_probability"),
         F.when(F.col("pred") == 1, F.col("team1")).otherwise(F.col("team2")).alias("predicted_winner"))
     written = ws.replace(rows, "prediction_file_rows")
-    written.coalesce(1).write.mode("overwrite").csv(ws.path("exports/predictions_csv"), header=True, escape='"')
+    write_csv(written, ws.new_version("exports/predictions_csv"))
     return written
 
 
@@ -104,7 +117,7 @@ def train_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.for_data(spark, data_dir)
     train = _split(spark, data_dir, "train")
     saved = SavedModel(ws.path("models/served"))
-    saved.save(spark, md.served_pipeline(train), default_contract(SERVED_MODEL_NAME))
+    saved.save(spark, md.served_pipeline(train), _derived_contract(spark, data_dir))
     model, contract = saved.load(spark)
     return md.predict(model, _split(spark, data_dir, "test"), contract.model_name)
 

@@ -113,24 +113,29 @@ class Workspace:
 
     def read(self, name: str) -> DataFrame:
         """The last complete version of a table written with :meth:`replace`."""
-        return self.spark.read.parquet(self._complete(name)[-1])
+        return self.spark.read.parquet(self.complete_versions(name)[-1])
 
     def read_all(self, name: str) -> DataFrame:
         """Everything that :meth:`append` has added to a table."""
-        return self.spark.read.parquet(*self._complete(name))
+        return self.spark.read.parquet(*self.complete_versions(name))
 
     def exists(self, name: str) -> bool:
-        return bool(self._complete(name))
+        return bool(self.complete_versions(name))
 
-    def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+    def new_version(self, name: str) -> str:
+        """A fresh folder for the next version of files or of a model; nothing older is touched."""
         last = max((int(folder.split("-")[1]) for folder in self._versions(name)), default=0)
-        path = f"{self.path(name)}/version-{last + 1:09d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(path, partitionBy=partition_by)
-        return path
+        return f"{self.path(name)}/version-{last + 1:09d}-{uuid.uuid4().hex[:8]}"
 
-    def _complete(self, name: str) -> list[str]:
+    def complete_versions(self, name: str, marker: str = "_SUCCESS") -> list[str]:
+        """The folders from :meth:`new_version`, oldest first, that hold the file written last."""
         paths = [f"{self.path(name)}/{folder}" for folder in self._versions(name)]
-        return [path for path in paths if self.has_file(f"{path}/_SUCCESS")]
+        return [path for path in paths if self.has_file(f"{path}/{marker}")]
+
+    def _write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
+        path = self.new_version(name)
+        df.write.parquet(path, partitionBy=partition_by)
+        return path
 
     def _versions(self, name: str) -> list[str]:
         files, folder = self._files(self.path(name))

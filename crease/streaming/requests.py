@@ -1,16 +1,20 @@
 """Structured Streaming versions of request scoring and validation counts.
 
-The request folder is read as a file stream with a fixed schema.  Each
-micro-batch goes through the batch operators inside ``foreachBatch``.  Output
-goes to folders keyed by batch id, written in overwrite mode: a micro-batch
-that is replayed after a failure rewrites its own folder instead of adding
-rows, and together with the checkpoint that gives each input batch exactly one
-output.  A request_id already handled in an earlier batch is skipped, so a
-retry that arrives much later, or after a restart, scores nothing new.
+The request folder is read as a file stream with a fixed schema.  A keyed state
+store remembers every request_id that has been handled, so a retry scores nothing,
+however late it arrives and however often the stream was restarted, and no batch
+reads earlier output.  Each micro-batch of new requests goes through the batch
+operators inside ``foreachBatch``.  Output goes to folders keyed by batch id,
+written in overwrite mode: a micro-batch that is replayed after a failure rewrites its
+own folder instead of adding rows, and together with the checkpoint, which holds the
+state before the batch, that gives each request exactly one output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,12 @@ from crease.schemas import SCORE_REQUESTS
 from crease.session import checkpointed
 
 SINKS = ["responses", "rejects", "outcomes"]
+#: Keeps state on local disk and writes only what changed, so a batch costs as much as its own requests.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
@@ -30,32 +40,43 @@ def read_request_stream(spark: SparkSession, folder: str, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
-def _earlier(spark: SparkSession, sink_root: str, name: str, batch_id: int) -> DataFrame | None:
-    path = f"{sink_root}/{name}"
-    try:
-        done = spark.read.parquet(path)
-    except Exception:
-        return None
-    return done.filter(F.col("batch_id") < batch_id)
+def new_requests(stream: DataFrame) -> DataFrame:
+    """(request_id, received_at, body) of requests whose id no earlier batch held.
+
+    Within a batch the earliest arrival counts, then the smallest body, as in :func:`crease.operators.scoring.first_arrivals`.
+    """
+    return stream.groupBy("request_id").applyInPandasWithState(
+        _first_unseen, "request_id string, received_at timestamp, body string", "handled boolean", "append", "NoTimeout")
+
+
+def _first_unseen(key: tuple, arrivals: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    first = None
+    for frame in arrivals:
+        some = frame if first is None else pd.concat([first, frame])
+        first = some if len(some) == 1 else some.sort_values(["received_at", "body"], na_position="first").head(1)
+    if not state.exists:
+        state.update((True,))
+        yield first[["request_id", "received_at", "body"]]
 
 
 def _write(df: DataFrame, sink_root: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink_root}/{name}/batch_id={batch_id}")
 
 
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sink_root: str,
+def process_batch(spark: SparkSession, firsts: DataFrame, batch_id: int, sink_root: str,
                   saved: SavedModel | None, contract: sc.FeatureContract) -> None:
-    """Score one micro-batch and write its responses, rejects and per-request outcomes."""
-    firsts = sc.first_arrivals(batch).select("request_id", "received_at", "body")
-    seen = _earlier(spark, sink_root, "outcomes", batch_id)
-    if seen is not None:
-        firsts = firsts.join(seen.select("request_id"), "request_id", "left_anti")
+    """Score one micro-batch of new requests and write its responses, rejects and per-request outcomes.
+
+    With a saved model, the contract saved beside it counts.
+    """
+    model = None
+    if saved is not None:
+        model, contract = saved.load(spark)
     validated = checkpointed(sc.validate_requests(firsts, contract))
     coerced = checkpointed(sc.coerce_features(sc.parse_requests(validated, contract), validated, contract))
     scored_counts = coerced.filter(F.col("row_ok")).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("rows_scored"))
-    if saved is not None:
-        model, _ = saved.load(spark)
+    if model is not None:
         _write(sc.score_rows(model, coerced, contract), sink_root, "responses", batch_id)
     _write(sc.request_rejects(validated, coerced, contract), sink_root, "rejects", batch_id)
     _write(sc.validation_outcomes(validated, scored_counts), sink_root, "outcomes", batch_id)
@@ -65,12 +86,19 @@ def run_request_stream(spark: SparkSession, source_folder: str, sink_root: str,
                        saved: SavedModel | None, contract: sc.FeatureContract, file_glob: str = "*.parquet",
                        available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the scoring stream; with ``available_now`` it processes what is there and stops."""
-    stream = read_request_stream(spark, source_folder, file_glob, max_files_per_trigger)
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, sink_root, saved, contract))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
+    try:  # a stream keeps the settings that it was started with
+        stream = new_requests(read_request_stream(spark, source_folder, file_glob, max_files_per_trigger))
+        writer = (stream.writeStream.outputMode("append")
+                  .foreachBatch(lambda df, batch_id: process_batch(spark, df, batch_id, sink_root, saved, contract))
+                  .option("checkpointLocation", checkpoint))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
 
 
 def stream_responses(spark: SparkSession, sink_root: str) -> DataFrame:

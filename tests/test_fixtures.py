@@ -122,7 +122,7 @@ def test_row_numbers_survive_a_dominant_group(spark):
 
 def test_numeric_text(spark):
     from crease.functions.columns import numeric_text_to_double
-    values = [" 4.5 ", "abc", "true", "NaN", "1e3", "-2", "5.", "\t7\n", None]
+    values = [" 4.5 ", "abc", "true", "NaN", "1e3", "-2", "5.", ".5", ".", "-.5e1", "1.2.3", "\t7\n", None]
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(numeric_text_to_double(F.col("t"))).collect()]
-    assert got == [4.5, None, None, None, 1000.0, -2.0, None, 7.0, None]
+    assert got == [4.5, None, None, None, 1000.0, -2.0, 5.0, 0.5, None, -5.0, None, 7.0, None]

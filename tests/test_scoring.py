@@ -145,3 +145,30 @@ def test_stream_equals_batch_across_restarts(spark, sf001, scratch_dir):
     assert sorted(streamed.collect()) == sorted(batch.collect())
     counts = {r.outcome: r.requests for r in stream_outcome_counts(spark, sink).collect()}
     assert sum(counts.values()) == requests.select("request_id").distinct().count()
+
+
+def test_late_retries_score_nothing_after_restarts(spark, scratch_dir):
+    # Made-up requests: "a" comes back in the next batch and after a restart, with other values and an earlier time.
+    saved = SavedModel(f"{scratch_dir}/model")
+    saved.save(spark, _linear_scorer(spark), CONTRACT)
+
+    def body(runs):
+        return json.dumps({"rows": [dict(dict.fromkeys(FEATURES, 1), powerplay_runs=runs)]})
+
+    def arrive(bodies, day):
+        _requests(spark, bodies, dt.datetime(2025, 1, day)).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        run_request_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/progress", saved, CONTRACT).awaitTermination()
+        return sorted((r.request_id, r.predicted_probability) for r in stream_responses(spark, f"{scratch_dir}/out").collect())
+
+    assert arrive([("a", body(10)), ("a", body(20)), ("b", "{}")], 5) == [("a", 0.1)]
+    assert arrive([("a", body(30)), ("b", body(40)), ("c", body(".5e2"))], 1) == [("a", 0.1), ("c", 0.5)]
+    assert arrive([("a", body(10))], 9) == [("a", 0.1), ("c", 0.5)]
+
+
+def test_contracts_follow_the_training_rows(spark):
+    train = spark.createDataFrame([(1, None, "x", 0.5), (2, 3, None, 1.0)], "a long, b int, c string, d double")
+    contract = sc.derive_contract(train, "m", ["b", "a", "c", "d"])
+    assert contract.rows() == [(1, "b", "float64", True, "0"), (2, "a", "int64", True, "0"), (3, "c", "object", False, ""),
+                               (4, "d", "float64", True, "0")]
+    assert json.loads(contract.template_request()) == {"rows": [{"b": 0, "a": 0, "c": "", "d": 0}]}
+    assert sc.derive_contract(train.limit(0), "m", ["b"]).dtypes == {"b": "int64"}
