@@ -130,6 +130,7 @@ class YamlIngest:
     matches: DataFrame      # MATCH_INFO columns, one row per match
     deliveries: DataFrame   # DELIVERIES columns, one row per delivery entry
     quarantine: DataFrame   # (path, modified_at, reason) of unreadable match files
+    sources: DataFrame      # (match_id, path, modified_at): the file that each match was taken from
 
 
 def ingest_match_yaml(files: DataFrame, checkpoint: bool = True) -> YamlIngest:
@@ -167,4 +168,4 @@ def ingest_match_yaml(files: DataFrame, checkpoint: bool = True) -> YamlIngest:
         F.col("extra_runs_text").try_cast("int").alias("extra_runs"),
         F.col("total_runs_text").try_cast("int").alias("total_runs"), "wicket_type")
     return YamlIngest(matches.select(*MATCH_INFO.fieldNames()), deliveries.select(*DELIVERIES.fieldNames()),
-                      quarantine)
+                      quarantine, chosen.select("match_id", "path", "modified_at"))
