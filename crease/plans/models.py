@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from crease.functions.columns import probability_decimal
 from crease.operators import evaluate as ev
 from crease.operators import models as md
-from crease.operators.scoring import FeatureContract, derive_contract
+from crease.operators.scoring import FeatureContract, default_contract, derive_contract
 from crease.plans import preparation, tables
 from crease.plans.scoring import SERVED_MODEL_NAME, SavedModel
 from crease.session import Workspace, checkpointed
 from crease.sources.csv_files import write_csv
+from crease.sources.tables import raw_path
 
 
 def _split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -31,10 +32,20 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fitted_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
     model = md.fit_logistic(_split(spark, data_dir, "train"))
-    model.save(Workspace.for_data(spark, data_dir).new_version("models/logistic"))
+    SavedModel(Workspace.for_data(spark, data_dir).path("models/logistic")).save(spark, model, default_contract(md.MODEL_NAMES["log"]))
     return model
 
 
+def _saved_logistic(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model, fitted anew if there is none or the match or ball table has changed since."""
+    ws = Workspace.for_data(spark, data_dir)
+    saved = SavedModel(ws.path("models/logistic"))
+    fitted_at = saved.saved_at(spark)
+    if fitted_at is None or any(ws.modified(raw_path(data_dir, name)) > fitted_at for name in ("match_info", "deliveries")):
+        _fitted_logistic(spark, data_dir)
+    return saved.load(spark)[0]
+
+
 def feature_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names, types and template values of the model's features, derived from the training rows and stored.
 
@@ -87,14 +98,14 @@ def calibrate_svm_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_test_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict complete test matches with the logistic model."""
-    model = _fitted_logistic(spark, data_dir)
+    """Predict complete test matches with the saved logistic model."""
+    model = _saved_logistic(spark, data_dir)
     return md.predict(model, _split(spark, data_dir, "test"), md.MODEL_NAMES["log"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """|coefficient| x training population deviation per feature of the logistic model."""
-    model = _fitted_logistic(spark, data_dir)
+    model = _saved_logistic(spark, data_dir)
     return md.linear_importance(md.logistic_terms(model), _split(spark, data_dir, "train"))
 
 

@@ -148,6 +148,11 @@ class Workspace:
         files, file = self._files(path)
         return files.exists(file)
 
+    def modified(self, path: str) -> int:
+        """When a file or folder was last changed, in milliseconds."""
+        files, file = self._files(path)
+        return files.getFileStatus(file).getModificationTime()
+
     def _files(self, path: str) -> tuple:
         """The file system that holds a path, and the path in its terms."""
         context = self.spark.sparkContext
