@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.llm.text import join_frequent, known_id, original_id
+from crease.llm.text import join_frequent, known_id, once, original_id
 from crease.session import checkpointed
 
 #: What is searched for, in the order in which spans with the same start are listed.  Matches are as long as they
@@ -20,6 +22,7 @@ TERM = "term"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])?"
 _NOT_LETTER = r"[^\p{L}]"
 _SHORTEST_TERM = 3
+_BLOCK = 128
 
 
 def personal_data(docs: DataFrame, disclosure: float = 0.9, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,20 +79,49 @@ def _spans(text: Column, kind: str, place: int) -> Column:
     pattern = F.lit(PATTERNS[kind])
     pairs = F.arrays_zip(F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"), F.split(text, PATTERNS[kind]).alias("gap"))
     span = "start int, kind int, end int, value string"
-    walked = F.aggregate(
-        F.filter(pairs, lambda p: p["value"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<{span}>>").alias("spans")),
-        lambda so_far, p: F.struct(
-            (so_far["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
-            F.array_append(so_far["spans"], F.struct(
-                (so_far["at"] + F.length(p["gap"])).alias("start"), F.lit(place).alias("kind"),
-                (so_far["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("end"), p["value"].alias("value"))
-            ).alias("spans")),
-        lambda so_far: so_far["spans"])
+
+    def step(at: Column, p: Column) -> tuple[Column, Column]:
+        start = at + F.length(p["gap"])
+        return start + F.length(p["value"]), F.struct(start.alias("start"), F.lit(place).alias("kind"),
+                                                      (start + F.length(p["value"])).alias("end"), p["value"].alias("value"))
+
+    walked = _walked(F.filter(pairs, lambda p: p["value"].isNotNull()), span, step)
     return F.when(text.rlike(PATTERNS[kind]), F.filter(walked, lambda s: _valid(s["value"], kind))).otherwise(
         F.array().cast(f"array<struct<{span}>>"))
 
 
+def _blocks(items: Column) -> Column:
+    """The items in arrays of up to :data:`_BLOCK`."""
+    last = F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / _BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * _BLOCK + 1, _BLOCK))
+
+
+def _walked(items: Column, span: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """The spans that ``step`` makes of a place and the item there; it also gives the place after the item, and NULL for no span.
+
+    Adding to an array copies it, so spans are first gathered in short blocks, whose starts come from a pass of their own.
+    """
+    def after(block: Column, at: Column) -> Column:
+        return F.aggregate(block, at, lambda place, item: step(place, item)[0])
+
+    def spans(block: Column, at: Column) -> Column:
+        none = F.struct(at.alias("at"), F.array().cast(f"array<struct<{span}>>").alias("spans"))
+
+        def add(so_far: Column, item: Column) -> Column:
+            place, found = step(so_far["at"], item)
+            return F.struct(place.alias("at"), F.when(found.isNull(), so_far["spans"]).otherwise(
+                F.array_append(so_far["spans"], found)).alias("spans"))
+        return F.aggregate(block, none, add, lambda so_far: so_far["spans"])
+
+    def starts(blocks: Column) -> Column:
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        return F.aggregate(blocks, none, lambda so_far, block: F.struct(
+            after(block, so_far["at"]).alias("at"), F.array_append(so_far["starts"], so_far["at"]).alias("starts")),
+            lambda so_far: so_far["starts"])
+
+    return once(once(items, _blocks), lambda blocks: F.flatten(F.zip_with(blocks, starts(blocks), spans)))
+
+
 def _valid(value: Column, kind: str) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "ip":
@@ -109,19 +141,25 @@ def _words(text: Column) -> Column:
 
 def _places(text: Column, words: Column, own: Column) -> Column:
     """Spans of the terms with the given hashes, except inside the spans in ``own``."""
-    none = F.array().cast("array<struct<start int, kind int, end int>>")
-
-    def step(so_far: Column, word: Column) -> Column:
-        after = so_far["at"] + F.length(word)
-        span = F.struct(so_far["at"].alias("start"), F.lit(len(PATTERNS)).alias("kind"), after.alias("end"))
+    def step(at: Column, word: Column) -> tuple[Column, Column]:
+        after = at + F.length(word)
+        span = F.struct(at.alias("start"), F.lit(len(PATTERNS)).alias("kind"), after.alias("end"))
         listed = (F.length(word) >= _SHORTEST_TERM) & F.array_contains(words, F.xxhash64(F.lower(word)))
-        return F.struct((after + 1).alias("at"), F.when(listed, F.array_append(so_far["spans"], span))
-                        .otherwise(so_far["spans"]).alias("spans"))
+        return after + 1, F.when(listed, span)
+
+    def outside(blocks: Column) -> Column:
+        # Most blocks of spans lie wholly before or after a term, which their outer bounds tell.
+        bounded = F.transform(blocks, lambda some: F.struct(
+            F.array_min(some["start"]).alias("start"), F.array_max(some["end"]).alias("end"), some.alias("spans")))
+        return once(bounded, lambda all_blocks: F.filter(
+            _walked(F.split(text, _NOT_LETTER), "start int, kind int, end int", step), lambda term: ~F.exists(
+                all_blocks, lambda some: _overlap(some, term) & F.exists(some["spans"], lambda s: _overlap(s, term)))))
+
+    return once(_blocks(own), outside)
+
 
-    walked = F.aggregate(F.split(text, _NOT_LETTER), F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                         lambda so_far: so_far["spans"])
-    return F.filter(walked, lambda term: ~F.exists(
-        own, lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"])))
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
 
 
 def _revealing(read: DataFrame, private: DataFrame, n_texts: int, disclosure: float) -> DataFrame:
