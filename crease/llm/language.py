@@ -61,21 +61,22 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        docs_per_language: int = 400, max_contexts: int = 8192) -> LanguageModel:
-    """Learn from a sample of about ``docs_per_language`` labelled documents of each language.
+    """Learn from a sample of about ``docs_per_language`` different labelled texts of each language, or all if there are fewer.
 
-    The sample is picked by a hash of the text.  Byte counts are summed in Spark; the driver gets the
+    The sample is picked by a hash of the text, and copies of a text count once.  Byte counts are summed in Spark; the driver gets the
     counts of the sample's four-byte sequences.  The ``max_contexts`` most frequent contexts are kept, and a
-    longer one falls back to its end, which is always kept too.  Rows without a text or label are ignored.
+    longer one falls back to its end, which is always kept too.  Rows without a text or label are ignored;
+    if there are no others, the model knows no language.
     """
-    labelled = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang")).dropna()
-    sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    labelled = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang"), F.xxhash64(docs[text_col]).alias("hash")).dropna()
+    sizes = {row["lang"]: row["count"] for row in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled documents to learn languages from")
-    # The share of a language's documents is that of all 64-bit hashes which lie up to its limit.
+        return LanguageModel([], np.zeros(0), np.zeros(0), np.zeros(0))
+    # The share of a language's texts is that of all 64-bit hashes which lie up to its limit.
     limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, (min(docs_per_language, n) << 64) // n - (1 << 63) - 1)]
-    picked = F.xxhash64("text") <= F.element_at(F.create_map(*limits), F.col("lang"))
+    picked = F.col("hash") <= F.element_at(F.create_map(*limits), F.col("lang"))
     sequences = F.arrow_udf(_sequences, "array<struct<bytes: bigint, count: bigint>>")
-    counts = (labelled.where(picked).select("lang", F.explode(sequences("text")).alias("seen"))
+    counts = (labelled.where(picked).dropDuplicates(["lang", "hash"]).select("lang", F.explode(sequences("text")).alias("seen"))
               .groupBy("lang", "seen.bytes").agg(F.sum("seen.count").alias("count")))
     return _model(counts.toPandas(), sorted(sizes), max_contexts)
 
@@ -84,8 +85,11 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1): the language whose model codes the text in the fewest bits.
 
     The score is the language's probability if all are as likely beforehand.  A NULL text and one without a
-    letter are 'und' with score 0.  Ties go to the first language by name.
+    letter are 'und' with score 0, and so is every text if the model knows no language.  Ties go to the first
+    language by name.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     frozen = model
 
     @F.arrow_udf("lang string, score double")
