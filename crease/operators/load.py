@@ -35,6 +35,11 @@ def match_rules() -> list[tuple[str, Column]]:
     return [("match_id_null", F.col("match_id").isNull())] + _length_rules(MATCH_TEXT_LIMITS)
 
 
+def header_rows(raw: DataFrame) -> DataFrame:
+    """Match headers that break no rule of a single row; one match_id may have several."""
+    return raw.select(*MATCH_COLUMNS).where(_first_broken_rule(match_rules()).isNull())
+
+
 def delivery_rules() -> list[tuple[str, Column]]:
     return _length_rules(DELIVERY_TEXT_LIMITS)
 

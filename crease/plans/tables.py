@@ -9,7 +9,9 @@ from crease.operators import features as feat
 from crease.operators import load as load_ops
 from crease.operators import profile
 from crease.operators.form import pre_match_features as form_features
-from crease.operators.reconcile import header_mismatches
+from crease.operators.players import player_records as career_records
+from crease.operators.reconcile import header_mismatches, repaired_headers
+from crease.operators.strengths import team_strengths as yearly_strengths
 from crease.schemas import DEFAULT_CUTOFF, FEATURE_TABLE_COLUMNS, FEATURES
 from crease.session import Workspace, checkpointed
 from crease.sources.tables import read_raw
@@ -98,6 +100,13 @@ def reconcile_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_mismatches(loaded_matches(spark, data_dir), loaded_deliveries(spark, data_dir))
 
 
+def repair_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One header per match of either table, its gaps and conflicts settled by ball rows; writes the repaired_matches table."""
+    headers = load_ops.header_rows(read_raw(spark, data_dir, "match_info"))
+    repaired = repaired_headers(headers, loaded_deliveries(spark, data_dir))
+    return Workspace.for_data(spark, data_dir).replace(repaired, "repaired_matches")
+
+
 def preview_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ops.preview(loaded_matches(spark, data_dir), ["match_id"], 10)
 
@@ -227,6 +236,16 @@ def team_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.team_year_summary(feat.match_winners(decided(spark, data_dir)))
 
 
+def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every side's strength in each year, by its results and the sides it met."""
+    return yearly_strengths(feat.match_winners(decided(spark, data_dir)))
+
+
+def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career batting and bowling record of every player."""
+    return career_records(loaded_deliveries(spark, data_dir))
+
+
 def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.head_to_head_records(feat.match_winners(decided(spark, data_dir)))
 

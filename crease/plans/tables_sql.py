@@ -239,3 +239,57 @@ UNION ALL SELECT b.match_id, 'no_header', NULL, NULL, count(*)
 FROM balls b LEFT JOIN matches m USING (match_id) WHERE m.match_id IS NULL GROUP BY b.match_id
 UNION ALL SELECT m.match_id, 'no_balls', NULL, NULL, 0
 FROM matches m WHERE NOT EXISTS (SELECT 1 FROM balls b WHERE b.match_id = m.match_id)"""
+
+PLAYER_RECORDS_SQL = f"""
+WITH {LOADED_CTES},
+played AS (SELECT *, lower(trim(wicket_type, e' \\t\\n\\r')) AS kind FROM balls WHERE inning IN (1, 2)),
+batted AS (SELECT batsman AS player, match_id, inning, count(*) AS balls, coalesce(sum(batsman_runs), 0) AS runs,
+                  count_if(kind NOT IN ('', 'retired hurt')) AS outs
+           FROM played GROUP BY ALL),
+batsmen AS (SELECT player, count(*) AS innings, sum(balls) AS balls, sum(runs) AS runs, max(runs) AS best, sum(outs) AS outs
+            FROM batted GROUP BY player),
+bowlers AS (SELECT bowler AS player, count(*) AS balls, coalesce(sum(total_runs), 0) AS runs,
+                   count_if(kind IN ('bowled', 'caught', 'caught and bowled', 'lbw', 'stumped', 'hit wicket')) AS wickets
+            FROM played GROUP BY bowler),
+present AS (SELECT player, count(DISTINCT match_id) AS matches FROM
+            (SELECT batsman AS player, match_id FROM played UNION ALL SELECT bowler, match_id FROM played) GROUP BY player)
+SELECT player, matches, coalesce(a.innings, 0) AS innings, coalesce(a.balls, 0) AS balls_faced, coalesce(a.runs, 0) AS runs,
+       a.best AS highest_score, coalesce(a.outs, 0) AS dismissals, CAST(a.runs AS DOUBLE) / nullif(a.outs, 0) AS batting_average,
+       coalesce(b.balls, 0) AS balls_bowled, coalesce(b.runs, 0) AS runs_conceded, coalesce(b.wickets, 0) AS wickets,
+       CAST(b.runs AS DOUBLE) / nullif(b.wickets, 0) AS bowling_average
+FROM present LEFT JOIN batsmen a USING (player) LEFT JOIN bowlers b USING (player)"""
+
+# One column at a time: its values in the header rows and on balls, then the rule that applies.
+_REPAIRED_COLUMN = """
+{column}_header AS (SELECT DISTINCT match_id, {column} AS value FROM valid_matches WHERE {column} IS NOT NULL),
+{column}_balls AS (SELECT match_id, {column} AS value, count(*) AS n FROM balls WHERE {column} IS NOT NULL GROUP BY ALL),
+{column}_voted AS (SELECT b.* FROM {column}_balls b WHERE b.match_id NOT IN (SELECT match_id FROM {column}_header)
+                   OR (b.match_id, b.value) IN (SELECT (match_id, value) FROM {column}_header)),
+{column}_best AS (SELECT match_id, min(value) AS value FROM {column}_voted v
+                  WHERE n = (SELECT max(n) FROM {column}_voted w WHERE w.match_id = v.match_id)
+                  GROUP BY match_id HAVING count(*) = 1),
+{column}_only AS (SELECT match_id, min(value) AS value FROM {column}_header GROUP BY match_id HAVING count(*) = 1)"""
+
+_HEADER_COLUMNS = ["match_type", "date", "team1", "team2", "venue", "toss_winner", "toss_decision"]
+
+REPAIR_MATCH_HEADERS_SQL = (
+    f"WITH {LOADED_CTES}," + ",".join(_REPAIRED_COLUMN.format(column=c) for c in _HEADER_COLUMNS) + """,
+ids AS (SELECT match_id FROM valid_matches UNION SELECT match_id FROM balls)
+SELECT match_id, """
+    + ", ".join(f"coalesce({c}_only.value, {c}_best.value) AS {c}" for c in _HEADER_COLUMNS)
+    + ", list_filter([" + ", ".join(
+        f"CASE WHEN {c}_only.value IS NULL AND {c}_best.value IS NOT NULL THEN '{c}' END" for c in _HEADER_COLUMNS)
+    + "], lambda name: name IS NOT NULL) AS repaired FROM ids "
+    + " ".join(f"LEFT JOIN {c}_only USING (match_id) LEFT JOIN {c}_best USING (match_id)" for c in _HEADER_COLUMNS))
+
+CHASE_STATES_SQL = f"""
+WITH {WINNER_CTES}
+SELECT DISTINCT b.match_id, w.date, b."over", b.ball,
+       CAST(w.s1 - (SELECT coalesce(sum(e.total_runs), 0) FROM balls e WHERE e.match_id = b.match_id AND e.inning = 2
+                    AND (e."over", e.ball) <= (b."over", b.ball)) AS BIGINT) AS runs_needed,
+       (SELECT count(*) FROM balls e WHERE e.match_id = b.match_id AND e.inning = 2
+        AND (e."over", e.ball) <= (b."over", b.ball) AND e.wicket_type NOT IN ('', 'retired hurt')) AS wickets,
+       CASE WHEN w.match_type = 'ODI' THEN 50 ELSE 20 END - b."over" AS overs_left,
+       CAST(w.winner = w.team2 AS INTEGER) AS outcome_label
+FROM balls b JOIN winners w USING (match_id)
+WHERE b.inning = 2 AND b."over" IS NOT NULL AND w.date IS NOT NULL AND w.match_type IS NOT NULL AND w.s1 IS NOT NULL"""
