@@ -3,7 +3,7 @@
 A text is cut into pre-tokens (words with their leading space, numbers, punctuation, white space), which a
 byte-pair vocabulary encodes one by one.  Each document keeps a segment tree over runs of pre-tokens, with the
 characters and tokens below every node.  An edit encodes only the runs it touches, and changes the sums above
-them.
+them.  Long insertions become runs of their own, so that later edits inside them stay as cheap.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's tokenizer cuts a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Pre-tokens below a leaf of the tree.
+#: Pre-tokens below a leaf of a new tree; after edits a leaf has less than twice as many.
 RUN = 64
 #: A pre-token's match can depend on this many characters after its end.
 LOOK_AHEAD = 1
@@ -87,14 +87,15 @@ def _tree(text: str, pieces: _Pieces) -> tuple[list[int], list[int]]:
     """Sums of characters and tokens in heap order: node i is above 2i and 2i + 1, and the leaves come last."""
     found = PRE_TOKEN.findall(text)
     runs = [found[i:i + RUN] for i in range(0, len(found), RUN)]
-    width = 1 << max(len(runs) - 1, 0).bit_length()
-    sums = []
-    for leaves in ([sum(map(len, run)) for run in runs], [sum(map(pieces.count, run)) for run in runs]):
-        nodes = [0] * width + leaves + [0] * (width - len(leaves))
-        for i in range(width - 1, 0, -1):
-            nodes[i] = nodes[2 * i] + nodes[2 * i + 1]
-        sums.append(nodes)
-    return sums[0], sums[1]
+    return _sums([sum(map(len, run)) for run in runs]), _sums([sum(map(pieces.count, run)) for run in runs])
+
+
+def _sums(leaves: list[int]) -> list[int]:
+    width = 1 << max(len(leaves) - 1, 0).bit_length()
+    nodes = [0] * width + leaves + [0] * (width - len(leaves))
+    for i in range(width - 1, 0, -1):
+        nodes[i] = nodes[2 * i] + nodes[2 * i + 1]
+    return nodes
 
 
 def _edit(text: str, chars: list[int], tokens: list[int], start: int, end: int, new: str,
@@ -106,20 +107,21 @@ def _edit(text: str, chars: list[int], tokens: list[int], start: int, end: int,
     leaf, begin = _leaf_at(chars, max(start - LOOK_AHEAD - 1, 0))
     edited, moved = text[:start] + new + text[end:], len(new) - (end - start)
     stop, after = begin + chars[width + leaf], leaf + 1  # the first unchanged leaf and where it begins in the old text
-    at, n_tokens = begin, 0
+    at, found = begin, []
     while True:
         while after < width and (stop < end or stop + moved < at):
             stop, after = stop + chars[width + after], after + 1
         if at == stop + moved and stop >= end or at == len(edited):
             break
         piece = PRE_TOKEN.match(edited, at).group()
-        n_tokens += pieces.count(piece)
+        found.append((len(piece), pieces.count(piece)))
         at += len(piece)
     if at == len(edited):
         after = width
-    for other in range(leaf, after):
-        _put(chars, width + other, at - begin if other == leaf else 0)
-        _put(tokens, width + other, n_tokens if other == leaf else 0)
+    n_runs = max(len(found) // RUN, 1)
+    cuts = [i * len(found) // n_runs for i in range(n_runs + 1)]
+    for place, sums in enumerate((chars, tokens)):
+        _replace(sums, leaf, after, [sum(piece[place] for piece in found[i:j]) for i, j in zip(cuts, cuts[1:])])
     return edited, at - begin
 
 
@@ -135,6 +137,16 @@ def _leaf_at(chars: list[int], place: int) -> tuple[int, int]:
     return node - width, begin
 
 
+def _replace(sums: list[int], leaf: int, after: int, new: list[int]) -> None:
+    """Put new leaves in place of some; the tree is built anew from its leaves if they need more room."""
+    width = len(sums) // 2
+    if len(new) > after - leaf:
+        sums[:] = _sums([n for n in (*sums[width:width + leaf], *new, *sums[width + after:]) if n])
+        return
+    for i in range(after - leaf):
+        _put(sums, width + leaf + i, new[i] if i < len(new) else 0)
+
+
 def _put(sums: list[int], node: int, value: int) -> None:
     change = value - sums[node]
     while change and node:
