@@ -26,18 +26,24 @@ def fingerprints(texts: DataFrame, text_col: str = "text") -> DataFrame:
     """
     others = [c for c in texts.columns if c not in (text_col, "fingerprint")]
     passages = F.filter(F.split(texts[text_col], PASSAGE_END), lambda passage: F.trim(passage) != "")
-    rows = (texts.select(F.monotonically_increasing_id().alias("row"),
-                         F.struct(F.lit(0).alias("_"), *[texts[c] for c in others]).alias("others"),
-                         passages.alias("passages"))
-            .select("row", "others", F.explode_outer("passages").alias("passage"))
-            .select("row", "others", F.col("passage").isNotNull().cast("long").alias("one"),
+    # Rows are told apart by their contents alone, so a task that runs again finds the same groups.  Equal rows are
+    # summed together: each passage occurs once for each of them.
+    content = [F.xxhash64(F.lit(i), texts[text_col]).alias(f"content{i}") for i in (3, 4)]
+    rows = (texts.select(F.struct(*content, F.greatest(F.size(passages), F.lit(1)).alias("n_passages"),
+                                  *[texts[c].alias(f"other_{c}") for c in others]).alias("row"), passages.alias("passages"))
+            .select("row", F.explode_outer("passages").alias("passage"))
+            .select("row", F.col("passage").isNotNull().cast("long").alias("one"),
                     F.xxhash64("passage").alias("a"), F.xxhash64(F.lit(1), "passage").alias("b"),
                     F.xxhash64(F.lit(2), "passage").alias("c")))
     halves = [F.sum(F.col("one") * half).alias(f"sum{i}") for i, half in enumerate(
         part for h in ("a", "b") for part in (F.col(h).bitwiseAND(F.lit(_HALF)), F.shiftrightunsigned(h, 32)))]
-    sums = rows.groupBy("row", "others").agg(F.sum("one").alias("n"), *halves, *bit_counts(F.col("c") * F.col("one")))
+    sums = rows.groupBy("row").agg(F.expr("count(*) div row.n_passages").alias("copies"),
+                                   F.sum("one").alias("n"), *halves, *bit_counts(F.col("c") * F.col("one")))
     fields = ["n", *[f"sum{i}" for i in range(4)], *[f"bit{i}" for i in range(BITS)]]
-    return sums.select(*[F.col("others")[c].alias(c) for c in others], F.array(*fields).alias("fingerprint"))
+    single = F.array(*[F.expr(f"{field} div copies") for field in fields])
+    return (sums.select("row", "copies", single.alias("fingerprint"))
+            .select("row", "fingerprint", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select(*[F.col("row")[f"other_{c}"].alias(c) for c in others], "fingerprint"))
 
 
 def plus(one: Column, other: Column) -> Column:
