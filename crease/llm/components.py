@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crease.llm.text import join_frequent
 from crease.session import checkpointed
 
 
@@ -21,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     before, now = None, _digest(stars)
     while now != before:
         both = _pairs(stars, ("node", "root"), ("root", "node"))
-        larger = _pairs(both.join(_smallest(both), "node").where(F.col("root") > F.col("node")), ("root", "least"))
-        stars = checkpointed(_pairs(larger.join(_smallest(larger), "node"), ("root", "least"), ("node", "least"))
+        larger = _pairs(join_frequent(both, _smallest(both), "node").where(F.col("root") > F.col("node")), ("root", "least"))
+        stars = checkpointed(_pairs(join_frequent(larger, _smallest(larger), "node"), ("root", "least"), ("node", "least"))
                              .where(F.col("node") != F.col("root")))
         before, now = now, _digest(stars)
     return _pairs(stars, ("node", "root"), ("root", "root"))

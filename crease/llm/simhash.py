@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
-from crease.llm.text import known_id, original_id
+from crease.llm.text import join_frequent, known_id, original_id
 from crease.session import checkpointed
 
 #: Fingerprints compared at a time; a larger bucket is compared as pairs of blocks of this size.
@@ -36,7 +36,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     named = (smallest.join(groups, F.col("fingerprint") == F.col("node"), "left")
              .select("fingerprint", "doc", F.coalesce("root", "fingerprint").alias("root")))
     first = named.groupBy("root").agg(F.min("doc").alias("component_id"))
-    members = named.join(first, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
+    members = join_frequent(named, first, "root").select("fingerprint", "component_id", F.col("root").alias("group"))
     return prints.join(members, "fingerprint").select(
         original_id("doc").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         original_id("component_id").alias("component_id"), "group", "content")
