@@ -27,7 +27,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
     ``n_words``, ``similarity`` and ``content`` (hash of the document's text).  NULL and wordless texts match
     nothing.  Rows alike in id and text are reported once.
     """
-    known = checkpointed(items.select(items[item_col].alias("item"), _words(items[item_text_col]).alias("words"))
+    # An item without an id is still one, so items are joined as structs, which are never NULL.
+    known = checkpointed(items.select(F.struct(items[item_col].alias("id")).alias("item"), _words(items[item_text_col]).alias("words"))
                          .where(F.size("words") > 0).withColumn("shingles", _shingles(F.col("words"), shingle_words)))
     texts = docs.select(known_id(docs, id_col).alias("doc"), F.xxhash64(docs[text_col]).alias("content"),
                         docs[text_col].alias("text"))
@@ -57,7 +58,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = 5,
              .where(F.col("similarity") >= similarity).select("words", "item", "similarity"))
     best = F.max_by(F.struct("start", F.size("words").alias("n_words")), F.struct("similarity", -F.col("start")))
     return (placed.join(alike, ["words", "item"]).groupBy("doc", "content", "item").agg(best.alias("best"), F.max("similarity").alias("similarity"))
-            .select(original_id("doc").alias("doc_id"), F.col("item").alias("item_id"), "best.*", "similarity", "content"))
+            .select(original_id("doc").alias("doc_id"), F.col("item.id").alias("item_id"), "best.*", "similarity", "content"))
 
 
 def _words(text: Column) -> Column:

@@ -7,6 +7,7 @@ import textwrap
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from crease.llm.components import connected_components
@@ -85,6 +86,30 @@ def test_near_duplicates_group_copies(docs, rows):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_and_groups_match_a_plain_computation(spark):
+    def plain(text: str) -> int:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m.group().lower(), text or ""))
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(len(words) - 3, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    base = prose(400, 77).split()
+    texts = [(i, " ".join([*base[:i], "Changed", *base[i + 1:]])) for i in range(0, 400, 8)]
+    texts += [(1000 + i, prose(3 + i, 900 + i)) for i in range(30)] + [(2000, None), (2001, " \n"), (2002, "É É a\tB")]
+    prints = {i: plain(text) for i, text in texts}
+    groups = {i: {i} for i in prints}
+    for i in prints:
+        for j in prints:
+            if (prints[i] ^ prints[j]).bit_count() <= 4 and groups[i] is not groups[j]:
+                groups[i] |= groups[j]
+                for k in groups[j]:
+                    groups[k] = groups[i]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["fingerprint"], r["component_id"]) for r in found} == {
+        i: (f"{prints[i]:016x}", min(groups[i])) for i in prints}
+    assert len({min(g) for g in groups.values()}) < len(texts) - 20  # the changed copies do form groups
+
+
 def test_byte_masks_and_links_miss_no_near_fingerprint():
     generator = np.random.default_rng(3)
     masks = [m % (1 << 64) for m in _byte_masks(4)]
@@ -147,6 +172,15 @@ def test_fingerprints_add_up_and_compare(spark):
     assert all(one[:4]) and one[4] == 1 and one[7] == 1 and one[6] < 0.4 < one[5] < 0.9
 
 
+def test_repeated_rows_and_other_columns_keep_their_fingerprints(spark):
+    texts = [(1, "One. Two. Two.\nThree.", 5), (1, "One. Two. Two.\nThree.", 5), (2, "One. Two. Two.\nThree.", None), (3, None, 1), (3, None, 1), (3, "", 1)]
+    made = fingerprints(spark.createDataFrame(texts, "row int, text string, copies int"))
+    found = sorted((r["row"], r["copies"] or 0, r["fingerprint"][0]) for r in made.collect())
+    assert made.columns == ["row", "copies", "fingerprint"]
+    assert found == [(1, 5, 4), (1, 5, 4), (2, 0, 4), (3, 1, 0), (3, 1, 0), (3, 1, 0)]
+    assert made.select("fingerprint").distinct().count() == 2
+
+
 def test_fingerprints_of_millions_of_equal_lines(spark):
     n = 2_200_000
     texts = spark.range(1).select(F.explode(F.array(F.repeat(F.lit("a\n"), F.lit(n)), F.repeat(F.lit("a\n"), F.lit(n // 2)))).alias("text"))
@@ -177,6 +211,13 @@ def test_items_shorter_than_a_shingle_are_found_inside_texts(spark):
         (1, 1, 9, 2), (2, 2, 1, 4), (4, 3, 1, 1), (5, 4, 1, 5)}
 
 
+def test_items_without_an_id_are_found(spark):
+    texts = spark.createDataFrame([(1, "so " + prose(30, 6)), (2, prose(30, 7))], "doc_id long, text string")
+    items = spark.createDataFrame([(None, prose(30, 6)), (4, None)], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"], r["start"]) for r in benchmark_matches(texts, items).collect()] == [(1, None, 1)]
+    assert benchmark_matches(texts.limit(0), items).count() == benchmark_matches(texts, items.limit(0)).count() == 0
+
+
 def test_every_edited_item_within_the_similarity_is_found(spark):
     items = [(i, prose(20 + i % 50, 3000 + i)) for i in range(300)]
     texts = []
@@ -256,3 +297,17 @@ def test_edited_token_counts_equal_a_full_count():
             start = generator.randint(0, len(text) + 1)
             text, _ = _edit(text, chars, tokens, start, start + generator.randint(0, 90), "".join(generator.choices(parts, k=4)), pieces)
             assert (chars, tokens)[0][1] == len(text) and tokens[1] == _tree(text, pieces)[1][1]
+
+
+def test_an_edit_inside_a_long_insertion_encodes_a_few_runs():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        pieces = _pieces(file.read())
+    text = "a short start"
+    chars, tokens = _tree(text, pieces)
+    text, _ = _edit(text, chars, tokens, 7, 7, " more words" * 9000, pieces)
+    generator = random.Random(6)
+    for _ in range(40):
+        start = generator.randint(0, len(text))
+        text, encoded = _edit(text, chars, tokens, start, start + 1, generator.choice(["x", " one two", ""]), pieces)
+        assert encoded < 2500 and chars[1] == len(text)
+    assert tokens[1] == _tree(text, pieces)[1][1]
