@@ -17,68 +17,86 @@ from crease.llm.text import slices, text_bytes
 ORDER = 3
 UNKNOWN = "und"
 _LINE_END = 10
+#: Bits for a byte that no context has seen.
+_NEW_BYTE = np.log2(257)
 _PIECE = 1 << 20
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Frozen statistics of one context tree per language, as code lengths to look up.
+class ContextTree:
+    """Frozen statistics of one language: for contexts of 0 to ORDER bytes, what is needed to code the next byte.
 
-    ``classes`` maps a byte to its class (0: not seen in training), ``states`` three classes of preceding
-    bytes to the longest context kept, and ``bits`` a context and the next class to its code length in each
-    language.
+    ``seen`` holds the sequences of a context and its next byte, ``escapes`` the contexts alone.  Each is a sorted array
+    with code lengths in bits beside it.  Only what occurred in training is stored.
     """
 
+    seen: list[tuple[np.ndarray, np.ndarray]]
+    escapes: list[tuple[np.ndarray, np.ndarray]]
+
+    def code_lengths(self, sequences: np.ndarray) -> np.ndarray:
+        """Bits for the last byte of each sequence of ORDER + 1 bytes, given those before it."""
+        bits = np.zeros(len(sequences))
+        left = np.arange(len(sequences))
+        for order in range(ORDER, -1, -1):
+            length, found = _look_up(self.seen[order], _last_bytes(sequences[left], order + 1))
+            bits[left] += length
+            left = left[~found]
+            bits[left] += _look_up(self.escapes[order], _last_bytes(sequences[left] >> 8, order))[0]
+        bits[left] += _NEW_BYTE
+        return bits
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A context tree for each language."""
+
     languages: list[str]
-    classes: np.ndarray
-    states: np.ndarray
-    bits: np.ndarray
+    trees: list[ContextTree]
 
     def code_lengths(self, data: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Bits that each language's model needs for each row of the bytes; rows start after line ends."""
-        classes = self.classes[data]
-        n_classes = self.bits.shape[1]
-        padded = np.concatenate((np.full(ORDER, self.classes[_LINE_END]), classes)).astype(np.int64)
+        padded = np.concatenate((np.full(ORDER, _LINE_END, np.uint8), data))
         total = np.zeros((len(rows) - 1, len(self.languages)))
         filled = np.flatnonzero(np.diff(rows))
         firsts = rows[:-1][filled]
         for start in range(0, len(data), _PIECE):
             stop = min(start + _PIECE, len(data))
-            context = np.zeros(stop - start, np.int64)
-            for back in range(ORDER, 0, -1):
+            sequences = np.zeros(stop - start, np.uint32)
+            for back in range(ORDER, -1, -1):
                 before = padded[start + ORDER - back:stop + ORDER - back].copy()
                 for inside in range(back):  # the first bytes of a row don't see the row before
                     at = firsts + inside
-                    before[at[(at >= start) & (at < stop) & (at < len(data))] - start] = self.classes[_LINE_END]
-                context = context * n_classes + before
-            bits = self.bits.reshape(-1, len(self.languages))[
-                self.states.reshape(-1)[context].astype(np.int64) * n_classes + classes[start:stop]]
+                    before[at[(at >= start) & (at < stop)] - start] = _LINE_END
+                sequences = sequences << 8 | before
+            different, places = np.unique(sequences, return_inverse=True)
             own = slice(np.searchsorted(firsts, start, side="right") - 1, np.searchsorted(firsts, stop))
             edges = np.maximum(firsts[own] - start, 0)
-            total[filled[own]] += np.add.reduceat(bits, edges, axis=0, dtype=np.float64)
+            for i, tree in enumerate(self.trees):
+                total[filled[own], i] += np.add.reduceat(tree.code_lengths(different)[places], edges)
         return total
 
 
 def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                       docs_per_language: int = 400, max_contexts: int = 8192) -> LanguageModel:
+                       docs_per_language: int = 400) -> LanguageModel:
     """Learn from a sample of about ``docs_per_language`` different labelled texts of each language, or all if there are fewer.
 
     The sample is picked by a hash of the text, and copies of a text count once.  Byte counts are summed in Spark; the driver gets the
-    counts of the sample's four-byte sequences.  The ``max_contexts`` most frequent contexts are kept, and a
-    longer one falls back to its end, which is always kept too.  Rows without a text or label are ignored;
-    if there are no others, the model knows no language.
+    counts of the sample's four-byte sequences, all of which stay in the model.  Rows without a text or label are
+    ignored; if there are no others, the model knows no language.
     """
     labelled = docs.select(docs[text_col].alias("text"), docs[lang_col].alias("lang"), F.xxhash64(docs[text_col]).alias("hash")).dropna()
     sizes = {row["lang"]: row["count"] for row in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], np.zeros(0), np.zeros(0), np.zeros(0))
+        return LanguageModel([], [])
     # The share of a language's texts is that of all 64-bit hashes which lie up to its limit.
     limits = [F.lit(x) for lang, n in sizes.items() for x in (lang, (min(docs_per_language, n) << 64) // n - (1 << 63) - 1)]
     picked = F.col("hash") <= F.element_at(F.create_map(*limits), F.col("lang"))
     sequences = F.arrow_udf(_sequences, "array<struct<bytes: bigint, count: bigint>>")
     counts = (labelled.where(picked).dropDuplicates(["lang", "hash"]).select("lang", F.explode(sequences("text")).alias("seen"))
               .groupBy("lang", "seen.bytes").agg(F.sum("seen.count").alias("count")))
-    return _model(counts.toPandas(), sorted(sizes), max_contexts)
+    by_language = dict(list(counts.toPandas().groupby("lang")))
+    none = pd.DataFrame({"bytes": [], "count": []})
+    return LanguageModel(sorted(sizes), [_tree(by_language.get(lang, none)) for lang in sorted(sizes)])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
@@ -122,37 +140,33 @@ def _sequences(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["bytes", "count"]))
 
 
-def _model(counts: pd.DataFrame, languages: list[str], max_contexts: int) -> LanguageModel:
-    sequences = counts["bytes"].to_numpy(np.int64)
-    amounts = counts["count"].to_numpy(np.int64)
-    spoken = counts["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64)
-    known = np.union1d(sequences & 0xFF, [_LINE_END])
-    classes = np.zeros(256, np.int64)
-    classes[known] = np.arange(1, len(known) + 1)
-    n_classes = len(known) + 1
-    # A context of k bytes is the k bytes before the last one of each sequence.
-    by_order = [pd.Series(amounts).groupby((sequences >> 8) & ((1 << 8 * k) - 1)).sum() for k in range(ORDER + 1)]
-    ranked = pd.concat([pd.DataFrame({"order": k, "context": s.index, "n": s.to_numpy()})
-                        for k, s in enumerate(by_order)])
-    kept = (ranked.sort_values(["n", "order", "context"], ascending=[False, True, True], kind="stable")
-            .head(max(1, max_contexts)).sort_values(["order", "context"]))
-    numbers = {(k, c): i for i, (k, c) in enumerate(zip(kept["order"], kept["context"]))}
-    chances = np.full((len(numbers), n_classes, len(languages)), 1 / 257)
-    states = np.zeros([n_classes] * ORDER, np.int32)
-    for k in range(ORDER + 1):
-        own = kept.loc[kept["order"] == k, "context"].to_numpy(np.int64)
-        if not len(own):
-            continue
-        first = numbers[k, own[0]]
-        seen = np.zeros((len(own), n_classes, len(languages)))
-        contexts = (sequences >> 8) & ((1 << 8 * k) - 1)
-        at = np.minimum(np.searchsorted(own, contexts), len(own) - 1)
-        hit = own[at] == contexts
-        np.add.at(seen, (at[hit], classes[sequences[hit] & 0xFF], spoken[hit]), amounts[hit])
-        shorter = chances[[numbers[k - 1, c & ((1 << 8 * (k - 1)) - 1)] for c in own]] if k else chances[:1]
-        n, distinct = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        escape = np.where(n > 0, distinct / np.maximum(n + distinct, 1), 1.0)
-        chances[first:first + len(own)] = np.where(seen > 0, seen / np.maximum(n + distinct, 1), escape * shorter)
-        for i, context in enumerate(own.tolist()):
-            states[(..., *[classes[context >> 8 * j & 0xFF] for j in reversed(range(k))])] = first + i
-    return LanguageModel(languages, classes, states, -np.log2(chances).astype(np.float32))
+def _tree(counts: pd.DataFrame) -> ContextTree:
+    """The tree of a language from the counts of its sequences.
+
+    A context escapes to the next shorter one with the weight of the different bytes seen after it.
+    """
+    sequences = counts["bytes"].to_numpy(np.int64).astype(np.uint32)
+    amounts = counts["count"].to_numpy(np.float64)
+    seen, escapes = [], []
+    for order in range(ORDER + 1):
+        known, places = np.unique(_last_bytes(sequences, order + 1), return_inverse=True)
+        times = np.bincount(places, amounts, len(known))
+        contexts, parents, followers = np.unique(known >> 8, return_inverse=True, return_counts=True)
+        weight = np.bincount(parents, times, len(contexts)) + followers
+        seen.append((known, np.log2(weight[parents] / times).astype(np.float32)))
+        escapes.append((contexts, np.log2(weight / followers).astype(np.float32)))
+    return ContextTree(seen, escapes)
+
+
+def _last_bytes(sequences: np.ndarray, n: int) -> np.ndarray:
+    return sequences & np.uint32((1 << 8 * n) - 1)
+
+
+def _look_up(table: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code length of each key, 0 for an unknown one, and whether it is known."""
+    keys, bits = table
+    if not len(keys):
+        return np.zeros(len(asked)), np.zeros(len(asked), bool)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    found = keys[at] == asked
+    return np.where(found, bits[at], 0), found
