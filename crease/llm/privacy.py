@@ -21,7 +21,6 @@ PATTERNS = {
 TERM = "term"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])?"
 _NOT_LETTER = r"[^\p{L}]"
-_SHORTEST_TERM = 3
 _BLOCK = 128
 
 
@@ -32,7 +31,7 @@ def personal_data(docs: DataFrame, disclosure: float = 0.9, id_col: str = "doc_i
     much of the entity's information, -log p(entity), is given away by seeing the term: log p(entity | term) /
     p(entity).  Terms that give away at least the share ``disclosure`` are to be generalised there too, wherever
     they stand in the text.  Probabilities are shares of the different texts, so copies of a text count once.
-    Terms are words of at least three letters, whatever their case.
+    Terms are runs of letters, whatever their case.
 
     Returns one row per input row: ``doc_id`` and ``spans``, an array of ``start``, ``kind`` (position in the
     patterns; terms come last), ``end`` (characters, exclusive), sorted.  NULL is an empty text.
@@ -135,8 +134,8 @@ def _valid(value: Column, kind: str) -> Column:
 
 def _words(text: Column) -> Column:
     """Hashes of the different terms of a text."""
-    long_enough = F.filter(F.split(text, f"{_NOT_LETTER}+"), lambda word: F.length(word) >= _SHORTEST_TERM)
-    return F.array_distinct(F.transform(long_enough, lambda word: F.xxhash64(F.lower(word))))
+    words = F.filter(F.split(text, f"{_NOT_LETTER}+"), lambda word: word != "")
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(F.lower(word))))
 
 
 def _places(text: Column, words: Column, own: Column) -> Column:
@@ -144,7 +143,7 @@ def _places(text: Column, words: Column, own: Column) -> Column:
     def step(at: Column, word: Column) -> tuple[Column, Column]:
         after = at + F.length(word)
         span = F.struct(at.alias("start"), F.lit(len(PATTERNS)).alias("kind"), after.alias("end"))
-        listed = (F.length(word) >= _SHORTEST_TERM) & F.array_contains(words, F.xxhash64(F.lower(word)))
+        listed = (word != "") & F.array_contains(words, F.xxhash64(F.lower(word)))
         return after + 1, F.when(listed, span)
 
     def outside(blocks: Column) -> Column:

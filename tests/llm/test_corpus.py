@@ -14,7 +14,7 @@ from crease.llm.components import connected_components
 from crease.llm.decontamination import benchmark_matches
 from crease.llm.fingerprints import fingerprints, likeness, minus, plus
 from crease.llm.language import fit_language_model, language_of
-from crease.llm.licenses import RULES, SENTENCES, license_notices
+from crease.llm.licenses import FREE, RULES, SENTENCES, license_notices
 from crease.llm.lines import drop_repeated_lines
 from crease.llm.mixing import mix_sources, weights_in_turn
 from crease.llm.passages import COVERS, drop_repeated_passages
@@ -241,14 +241,15 @@ def test_license_rules_need_their_sentences_in_order(spark):
 def test_license_notices_are_found_wrapped_and_on_one_line(spark):
     want, texts = [], []
     for name, ids in RULES:
-        lines = [SENTENCES[i] for i in ids]
+        lines = [SENTENCES[i].replace(FREE, "Example Labs, Inc.") for i in ids]  # an invented company
         for width in (20, 72, 10000):
             wrapped = "\n\n".join("\n".join(textwrap.wrap(line, width, initial_indent=" * ", subsequent_indent=" * ",
                                                          break_long_words=False, break_on_hyphens=False)) for line in lines)
             texts += [f"Some title\n{wrapped}\nimport this", f"Some title.\r\n\r\n{wrapped}\n\nMore"]
             want += [([name], ids)] * 2
-        texts.append("Some title. " + " ".join(lines) + "\nimport this")
-        want.append(([name], ids))
+        if all(line[-1] in ".:;" for line in lines[:-1]):  # a heading needs a line of its own
+            texts.append("Some title. " + " ".join(lines) + "\nimport this")
+            want.append(([name], ids))
     texts += ["SPDX-License-Identifier: MIT OR Zlib", "This is not Licensed under CC BY 4.0.", "Licensed under\n\nCC BY 4.0.",
               "SPDX-License-Identifier:\n\nMIT"]
     want += [([], [])] * 4
@@ -280,7 +281,7 @@ def test_terms_reveal_an_address_that_occurs_once(spark):
     last, address = text.index("ZORBLATT"), text.index("zorblatt@")
     assert spans[0] == spans[1] == spans[2] and spans[3] == [""] and len(spans) == 60
     assert {"term:0:8", f"term:{last}:{last + 8}", f"email:{address}:{address + 21}"} <= set(spans[0])
-    assert sum(span.startswith("term") for span in spans[0]) == 5  # also "wrote", "this" and "Ask", but no common word
+    assert sum(span.startswith("term") for span in spans[0]) == 6  # also "wrote", "this", "Ask" and "or", but no common word
     alone = personal_data(spark.createDataFrame(texts[:1], "doc_id long, text string")).first()
     assert len(alone["spans"]) == 1
 
