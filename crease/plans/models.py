@@ -12,6 +12,7 @@ from crease.operators import models as md
 from crease.operators.scoring import FeatureContract, default_contract, derive_contract
 from crease.plans import preparation, tables
 from crease.plans.scoring import SERVED_MODEL_NAME, SavedModel
+from crease.schemas import FEATURES
 from crease.session import Workspace, checkpointed
 from crease.sources.csv_files import write_csv
 from crease.sources.tables import raw_path
@@ -58,8 +59,8 @@ def feature_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(contract.rows(), "position int, name string, dtype string, is_numeric boolean, template_value string")
 
 
-def _derived_contract(spark: SparkSession, data_dir: str) -> FeatureContract:
-    return derive_contract(tables.split_rows(spark, data_dir).filter(F.col("split") == "train"), SERVED_MODEL_NAME)
+def _derived_contract(spark: SparkSession, data_dir: str, features: list[str] = FEATURES) -> FeatureContract:
+    return derive_contract(tables.split_rows(spark, data_dir).filter(F.col("split") == "train"), SERVED_MODEL_NAME, features)
 
 
 def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +124,18 @@ def prediction_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
-def train_served_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the served model on training rows, save it with its feature contract, return test predictions."""
+def train_served_model(spark: SparkSession, data_dir: str, text: tuple[str, ...] = ("toss_decision",)) -> DataFrame:
+    """Fit the served model on training rows, save it with its feature contract, return test predictions.
+
+    The model takes the match features and the ``text`` columns, so requests must hold these too; pass none of them
+    for requests with numbers only.
+    """
     ws = Workspace.for_data(spark, data_dir)
     train = _split(spark, data_dir, "train")
     saved = SavedModel(ws.path("models/served"))
-    saved.save(spark, md.served_pipeline(train), _derived_contract(spark, data_dir))
+    saved.save(spark, md.served_pipeline(train, text=list(text)), _derived_contract(spark, data_dir, [*FEATURES, *text]))
     model, contract = saved.load(spark)
-    return md.predict(model, _split(spark, data_dir, "test"), contract.model_name)
+    return md.predict(model, _split(spark, data_dir, "test"), contract.model_name, contract.numeric, contract.text)
 
 
 def train_and_evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:

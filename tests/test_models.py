@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crease.operators import models as md
+from crease.operators.scoring import coerce_features, derive_contract, parse_requests, request_rejects, score_rows, validate_requests
 from crease.operators.svm import fit_linear_svm, fit_linear_svms
+from crease.plans.scoring import SavedModel
 from crease.schemas import FEATURES
 
+REQUEST = "request_id string, received_at timestamp, body string"
+
 
 def _rows(spark, n=80, seed=1, noise=2.0):
     # Made-up feature rows with a planted signal in the first two features.
@@ -125,3 +132,27 @@ def test_served_model_separates_a_ring_and_forest_and_boosting_find_the_signal(s
         assert all(0 <= r.proba <= 1 for r in found)
         assert (np.mean([r.proba for r in found if r.actual]) > 0.7
                 > 0.3 > np.mean([r.proba for r in found if not r.actual]))
+
+
+def test_served_model_learns_from_text_and_ignores_unseen_values(spark, scratch_dir):
+    # Made-up requests and matches whose outcome follows from the decision alone; one value holds quotes.
+    decisions = ["bat", "field 'first'"]
+    rows = [(i, float(i % 7), decisions[i % 2], i % 2) for i in range(120)]
+    train = spark.createDataFrame(rows, "match_id long, x double, toss_decision string, outcome_label int")
+    saved = SavedModel(f"{scratch_dir}/served")
+    contract = derive_contract(train, "m", ["x", "toss_decision"])
+    saved.save(spark, md.served_pipeline(train, ["x"], components=32, text=["toss_decision"]), contract)
+    model, contract = saved.load(spark)
+    assert contract.dtypes == {"x": "float64", "toss_decision": "object"}
+    asked = [{"x": "3", "toss_decision": "bat"}, {"x": 3, "toss_decision": "field 'first'"}, {"x": 3, "toss_decision": "bowl"},
+             {"x": 3, "toss_decision": None}, {"x": "three", "toss_decision": "bat"}]
+    requests = spark.createDataFrame([("r", dt.datetime(2025, 1, 1), json.dumps({"rows": asked}))], REQUEST)
+    validated = validate_requests(requests, contract)
+    coerced = coerce_features(parse_requests(validated, contract), validated, contract)
+    found = {r["row_id"]: r for r in score_rows(model, coerced, contract).collect()}
+    assert [found[i]["predicted_result"] for i in (0, 1)] == [0, 1] and set(found) == {0, 1, 2, 3}
+    assert found[2]["predicted_probability"] == found[3]["predicted_probability"]
+    flags = model.transform(coerced).where("row_ok").orderBy("row_id").select("is_toss_decision_0", "is_toss_decision_1").collect()
+    assert [tuple(f) for f in flags] == [(1, 0), (0, 1), (0, 0), (0, 0)]
+    rejects = request_rejects(validated, coerced, contract).collect()
+    assert [(r["row_id"], r["bad_features"]) for r in rejects] == [(4, ["x"])]
