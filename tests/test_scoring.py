@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.request_json import parse_body
 from crease.operators import scoring as sc
-from crease.plans.scoring import SavedModel, score_request_table
+from crease.plans.scoring import SavedModel, score_request_table, stream_validation_counts
 from crease.schemas import FEATURES, SCORE_REQUESTS
 from crease.session import Workspace
 from crease.sources.tables import read_raw
@@ -165,6 +166,17 @@ def test_late_retries_score_nothing_after_restarts(spark, scratch_dir):
     assert arrive([("a", body(10))], 9) == [("a", 0.1), ("c", 0.5)]
 
 
+def test_request_tables_of_one_or_several_files_are_streamed(spark, scratch_dir):
+    # Made-up requests; "a" is sent twice.
+    requests = _requests(spark, [("a", "{}"), ("a", "{}"), ("b", json.dumps({"rows": [dict.fromkeys(FEATURES, 1)] * 3})), ("c", '{"rows": [1]}')])
+    requests.repartition(3).write.parquet(f"{scratch_dir}/several/score_requests.parquet")
+    os.makedirs(f"{scratch_dir}/one")
+    requests.toPandas().to_parquet(f"{scratch_dir}/one/score_requests.parquet", coerce_timestamps="us")
+    for folder in ("several", "one"):
+        counts = {r.outcome: (r.requests, r.rows_scored) for r in stream_validation_counts(spark, f"{scratch_dir}/{folder}").collect()}
+        assert counts == {"ok": (1, 3), "no_rows": (1, 0), "bad_rows": (1, 0), "missing_columns": (0, 0)}
+
+
 def test_contracts_follow_the_training_rows(spark):
     train = spark.createDataFrame([(1, None, "x", 0.5), (2, 3, None, 1.0)], "a long, b int, c string, d double")
     contract = sc.derive_contract(train, "m", ["b", "a", "c", "d"])
