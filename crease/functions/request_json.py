@@ -9,6 +9,7 @@ checks, exploding rows, numeric coercion, scoring) is Spark expressions.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,6 +26,9 @@ PARSED_BODY = T.StructType([
     ]))),
 ])
 
+#: Parsed bodies take many times the memory of their text, so a task holds no more of them than this.
+BODIES_AT_ONCE = 200
+
 
 class _Number(str):
     """A JSON number kept as the text it was written with."""
@@ -87,8 +91,11 @@ def parse_body(body: str | None) -> dict:
 
 
 @F.pandas_udf(PARSED_BODY)
-def _parse_bodies(bodies: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_body(b) for b in bodies], columns=PARSED_BODY.fieldNames())
+def _parse_bodies(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    for bodies in batches:
+        for start in range(0, len(bodies), BODIES_AT_ONCE):
+            some = bodies.iloc[start:start + BODIES_AT_ONCE]
+            yield pd.DataFrame([parse_body(b) for b in some], columns=PARSED_BODY.fieldNames())
 
 
 def parsed_body(body: Column) -> Column:

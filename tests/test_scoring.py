@@ -6,11 +6,13 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crease.functions import request_json
 from crease.functions.request_json import parse_body
 from crease.operators import scoring as sc
 from crease.plans.scoring import SavedModel, score_request_table, stream_validation_counts
@@ -40,6 +42,14 @@ def test_body_shapes():
     assert ok["elements"][1] == {"keys": ["c", "a"], "values": ["true", None]}
 
 
+def test_bodies_are_parsed_in_small_portions():
+    # Made-up bodies, in one batch as large as Spark's.
+    bodies = pd.Series(["{}", '{"rows": [{"a": 1}]}'] * 5000)
+    parts = list(request_json._parse_bodies.func(iter([bodies])))
+    assert max(map(len, parts)) <= request_json.BODIES_AT_ONCE
+    assert [n for part in parts for n in part["error"]] == ["no_rows", None] * 5000
+
+
 def _expected_validation(rows):
     """Brute force: first arrival per id, then the service's checks in Python."""
     first = {}
