@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crease.operators import models as md
 from crease.operators.scoring import coerce_features, derive_contract, parse_requests, request_rejects, score_rows, validate_requests
 from crease.operators.svm import fit_linear_svm, fit_linear_svms
+from crease.plans import models, tables
 from crease.plans.scoring import SavedModel
 from crease.schemas import FEATURES
 
@@ -94,6 +95,12 @@ def test_saved_logistic_predicts_the_same(spark, scratch_dir):
     assert all(0.0 <= r.proba <= 1.0 for r in first)
 
 
+def test_the_predictions_file_needs_one_pass_over_the_balls(spark, sf001, monkeypatch):
+    passes, decided = [], tables.decided
+    monkeypatch.setattr(tables, "decided", lambda *args: passes.append(args) or decided(*args))
+    assert models.prediction_file(spark, sf001).count() and len(passes) == 1
+
+
 def test_planted_signal_is_learned(spark):
     df, _, _ = _rows(spark, n=200, noise=0.2)
     scored = md.predict(md.fit_logistic(df), df, "LogReg")
