@@ -90,7 +90,7 @@ def read_inferred_csv(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a headed CSV into a new folder, as one file or in files of up to :data:`FILE_ROWS` rows.
+    """Write a headed CSV into a new folder, as one file or in gzipped files of up to :data:`FILE_ROWS` rows.
 
     NULL is an empty field, empty text a quoted one.  The files give back every value with :func:`read_typed_csv`.
     In a table of one column a NULL would be a blank line, which readers skip, so such a table is refused.
@@ -98,4 +98,5 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     if len(df.columns) < 2:
         raise ValueError("a CSV table needs at least two columns")
     files = df.coalesce(1) if single_file else df
-    files.write.options(**_WRITE, maxRecordsPerFile=0 if single_file else FILE_ROWS).csv(path)
+    options = {} if single_file else {"maxRecordsPerFile": FILE_ROWS, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+    files.write.options(**_WRITE, **options).csv(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -47,6 +48,16 @@ def test_any_value_survives_any_number_of_files(spark, scratch_dir):
         write_csv(df.select("a"), f"{scratch_dir}/one")
 
 
+def test_exports_in_several_files_are_compressed(spark, scratch_dir):
+    # Made-up text with quotes and a line break.
+    rows = [(i, 'a "b",\r\nc' * 20) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a int, b string")
+    write_csv(df.repartition(2), f"{scratch_dir}/several", single_file=False)
+    files = list(Path(f"{scratch_dir}/several").glob("part-*"))
+    assert len(files) == 2 and sum(file.stat().st_size for file in files) < 100_000
+    assert sorted(read_typed_csv(spark, f"{scratch_dir}/several", df.schema).collect()) == rows
+
+
 def test_types_fit_all_files(spark, scratch_dir):
     schema = "a string, b string, c string, d string, e string, f string"
     write_csv(spark.createDataFrame([("1", "1", "2020-01-01", "NA", None, "2020-02-30")], schema), f"{scratch_dir}/1")
