@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -182,7 +183,10 @@ def test_request_tables_of_one_or_several_files_are_streamed(spark, scratch_dir)
     requests.repartition(3).write.parquet(f"{scratch_dir}/several/score_requests.parquet")
     os.makedirs(f"{scratch_dir}/one")
     requests.toPandas().to_parquet(f"{scratch_dir}/one/score_requests.parquet", coerce_timestamps="us")
-    for folder in ("several", "one"):
+    for folder, file in (("plain", "part-0"), ("nested", "day=1/part-0.parquet")):
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{folder}/score_requests.parquet/{file}"))
+        shutil.copy(f"{scratch_dir}/one/score_requests.parquet", f"{scratch_dir}/{folder}/score_requests.parquet/{file}")
+    for folder in ("several", "one", "plain", "nested"):
         counts = {r.outcome: (r.requests, r.rows_scored) for r in stream_validation_counts(spark, f"{scratch_dir}/{folder}").collect()}
         assert counts == {"ok": (1, 3), "no_rows": (1, 0), "bad_rows": (1, 0), "missing_columns": (0, 0)}
 
