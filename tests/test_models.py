@@ -101,6 +101,13 @@ def test_the_predictions_file_needs_one_pass_over_the_balls(spark, sf001, monkey
     assert models.prediction_file(spark, sf001).count() and len(passes) == 1
 
 
+def test_the_served_model_needs_one_pass_over_the_balls(spark, sf001, monkeypatch):
+    passes, decided, pipeline = [], tables.decided, md.served_pipeline
+    monkeypatch.setattr(tables, "decided", lambda *args: passes.append(args) or decided(*args))
+    monkeypatch.setattr(md, "served_pipeline", lambda train, text: pipeline(train, components=8, text=text))
+    assert models.train_served_model(spark, sf001).count() and len(passes) == 1
+
+
 def test_planted_signal_is_learned(spark):
     df, _, _ = _rows(spark, n=200, noise=0.2)
     scored = md.predict(md.fit_logistic(df), df, "LogReg")
