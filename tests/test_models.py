@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from crease.operators import models as md
+from crease.operators import svm as svm_solver
 from crease.operators.scoring import coerce_features, derive_contract, parse_requests, request_rejects, score_rows, validate_requests
 from crease.operators.svm import fit_linear_svm, fit_linear_svms
 from crease.plans import models, tables
@@ -124,6 +125,13 @@ def test_models_without_a_fold_equal_fits_on_the_other_rows(spark):
         assert np.allclose(svm.weights, alone.weights, atol=1e-6)
 
 
+def test_a_pass_of_the_svm_works_out_only_the_last_steps_again(spark, monkeypatch):
+    repeated, over_rows = [], svm_solver._over_rows
+    monkeypatch.setattr(svm_solver, "_over_rows", lambda data, d, fits, *rest: repeated.extend(
+        len(fit.steps) for fit in fits) or over_rows(data, d, fits, *rest))
+    assert fit_linear_svm(_rows(spark)[0], FEATURES, "outcome_label").iterations > 8 > max(repeated)
+
+
 def test_svm_of_one_label_or_no_rows(spark):
     df = _rows(spark)[0]
     won = fit_linear_svm(df.where("outcome_label = 1"), FEATURES, "outcome_label")
