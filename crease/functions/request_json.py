@@ -99,5 +99,9 @@ def _parse_bodies(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def parsed_body(body: Column) -> Column:
-    """The struct of :func:`parse_body` for a column of body texts."""
-    return _parse_bodies(body)
+    """The struct of :func:`parse_body` for a column of body texts.
+
+    Spark repeats a deterministic function for filters on its result, each time in more Python workers, so this one
+    is declared otherwise: every body is parsed once.
+    """
+    return _parse_bodies.asNondeterministic()(body)

@@ -51,6 +51,14 @@ def test_bodies_are_parsed_in_small_portions():
     assert [n for part in parts for n in part["error"]] == ["no_rows", None] * 5000
 
 
+def test_bodies_are_parsed_once(spark, capsys):
+    # A made-up request; filters on the parsed body must not parse it again.
+    requests = spark.createDataFrame([("r", dt.datetime(2025, 1, 1), '{"rows": [{"a": 1}]}')], "request_id string, received_at timestamp, body string")
+    rows = sc.parse_requests(sc.validate_requests(requests, CONTRACT), CONTRACT)
+    rows.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1 and rows.count() == 1
+
+
 def _expected_validation(rows):
     """Brute force: first arrival per id, then the service's checks in Python."""
     first = {}
