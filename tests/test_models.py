@@ -156,6 +156,20 @@ def test_served_model_separates_a_ring_and_forest_and_boosting_find_the_signal(s
                 > 0.3 > np.mean([r.proba for r in found if not r.actual]))
 
 
+def test_trees_are_fitted_on_rows_computed_once(spark):
+    rows, computed = _rows(spark)[0], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    for fit in (lambda train: md.fit_random_forest(train, trees=2), lambda train: md.fit_boosted_trees(train, rounds=2)):
+        before = computed.value
+        fit(rows.mapInPandas(counted, rows.schema))
+        assert computed.value - before == rows.count()
+
+
 def test_served_model_learns_from_text_and_ignores_unseen_values(spark, scratch_dir):
     # Made-up requests and matches whose outcome follows from the decision alone; one value holds quotes.
     decisions = ["bat", "field 'first'"]
