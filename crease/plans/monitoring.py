@@ -14,7 +14,7 @@ from crease.operators.chase import CHASE_FEATURES, chase_states
 from crease.operators.drift import feature_drift
 from crease.plans import preparation, scoring, tables
 from crease.schemas import DEFAULT_CUTOFF, FEATURES
-from crease.session import Workspace, checkpointed
+from crease.session import Workspace, checkpointed, stored
 
 FORM_FEATURES = [f"{side}_{name}" for side in ("team1", "team2") for name in ("win_pct", "powerplay_avg", "death_avg")] + [
     "head_to_head_win_pct"]
@@ -53,9 +53,10 @@ def chase_win_probability(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     """The chasing side's chance of winning after every ball of matches from the cutoff on.
 
     The model knows runs needed, wickets lost and overs left, is fitted on earlier matches and saved with its scaling.
-    Chances are NULL if the earlier matches don't hold both outcomes.
+    Chances are NULL if the earlier matches don't hold both outcomes.  Results and states share one load of the balls.
     """
-    states = checkpointed(chase_states(tables.decided(spark, data_dir), tables.loaded_deliveries(spark, data_dir)))
+    balls = stored(tables.loaded_deliveries(spark, data_dir).select("match_id", "inning", "over", "ball", "total_runs", "wicket_type"))
+    states = checkpointed(chase_states(tables.decided(spark, data_dir, balls), balls))
     first_test_day = F.lit(dt.date.fromisoformat(cutoff))
     model = md.fit_scaled_logistic(states.where(F.col("date") < first_test_day), CHASE_FEATURES)
     test, proba = _scored(spark, data_dir, model, states.where(F.col("date") >= first_test_day), "models/chase")

@@ -91,6 +91,12 @@ def test_headers_are_settled_by_balls_only_where_needed(spark):
     assert tuple(found[5])[1:] == ("T20", DAY, "Reds", "Golds", "Park", "Reds", "bat", [])
 
 
+def test_chases_load_the_balls_once(spark, sf001, monkeypatch):
+    loads, load = [], tables.loaded_deliveries
+    monkeypatch.setattr(tables, "loaded_deliveries", lambda *args: loads.append(args) or load(*args))
+    assert monitoring.chase_win_probability(spark, sf001).count() and len(loads) == 1
+
+
 def test_chases_match_reference_sql_and_a_newton_solution(spark, odd_dir):
     states = chase_states(tables.decided(spark, odd_dir), tables.loaded_deliveries(spark, odd_dir))
     assert_same_rows(states, odd_dir, sql.CHASE_STATES_SQL)
